@@ -226,14 +226,19 @@ def category_revenue_share(fact: DataFrame, dim_product: DataFrame) -> DataFrame
             .orderBy(F.desc_nulls_first("category_revenue"), "category_english"))
 
 
-def monthly_category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Revenue (price) and items sold per month and category over valid rows."""
+def monthly_category_revenue_rows(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue (price) and items sold per month and category over valid rows, unsorted."""
     rows = valid_rows(fact).withColumn("month", month_start("date_key"))
     return (_category_rows(rows, dim_product,
                            {"r": F.sum("price"), "n": F.count(F.lit(1))},
                            {"revenue": _money(F.sum("r")), "items_sold": F.sum("n").cast("long")},
                            keys=("month",))
-            .select("month", "category_english", "revenue", "items_sold")
+            .select("month", "category_english", "revenue", "items_sold"))
+
+
+def monthly_category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue (price) and items sold per month and category over valid rows."""
+    return (monthly_category_revenue_rows(fact, dim_product)
             .orderBy(F.asc_nulls_last("month"), "category_english"))
 
 

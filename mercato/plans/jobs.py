@@ -107,7 +107,7 @@ def monthly_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def monthly_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.monthly_category_growth(reports.monthly_category_revenue(wh.fact, wh.dim_product))
+    return reports.monthly_category_growth(reports.monthly_category_revenue_rows(wh.fact, wh.dim_product))
 
 
 def seller_late_delivery_rate(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
