@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import model, quality, raw_reports, reports
+from mercato.operators import approx, model, quality, raw_reports, reports, risk, segments
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.raw import read_raw
 from mercato.sources.schemas import RAW_KEYS, RAW_TABLES
@@ -244,3 +244,41 @@ def orphan_item_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 def staging_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables = {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
     return quality.staging_key_check(tables, RAW_KEYS)
+
+
+# Approximate and learned reports -------------------------------------------------
+
+def approx_monthly_distinct_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = Warehouse(spark, raw_dir)
+    return approx.approx_monthly_distinct_buyers(wh.fact, wh.customer_lookup)
+
+
+def approx_delivery_delay_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = Warehouse(spark, raw_dir)
+    return approx.approx_delivery_delay_quantiles(wh.fact, wh.customer_lookup)
+
+
+def approx_top_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_top_sellers(read_raw(spark, raw_dir, "order_items"))
+
+
+def rfm_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = Warehouse(spark, raw_dir)
+    return segments.rfm_kmeans_segments(wh.fact, wh.customer_lookup)
+
+
+def late_delivery_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = Warehouse(spark, raw_dir)
+    return risk.late_delivery_risk(wh.fact, wh.customer_lookup)
+
+
+def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar covering whole years from the first to the last year any order date
+    (purchase, delivery or estimate) falls in."""
+    headers = read_raw(spark, raw_dir, "order_headers")
+    dates = [F.to_date(c) for c in ("order_purchase_timestamp", "order_delivered_customer_date",
+                                    "order_estimated_delivery_date")]
+    bounds = headers.agg(F.min(F.least(*dates)).alias("lo"), F.max(F.greatest(*dates)).alias("hi")).first()
+    if bounds["lo"] is None:
+        return model.dim_date(spark, model.DEFAULT_CALENDAR_START, model.DEFAULT_CALENDAR_END)
+    return model.dim_date(spark, f"{bounds['lo'].year}-01-01", f"{bounds['hi'].year}-12-31")
