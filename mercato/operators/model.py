@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.ranking import global_row_number
@@ -146,7 +146,7 @@ FACT_COLUMNS: tuple[str, ...] = (
 
 def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
                      products: DataFrame, sellers: DataFrame, payments: DataFrame,
-                     reviews: DataFrame) -> DataFrame:
+                     reviews: DataFrame, header_filter: Column | None = None) -> DataFrame:
     """Item-grain sales fact.
 
     Items whose order, customer record, product or seller is missing are dropped.
@@ -157,6 +157,10 @@ def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
     Plan shape: existence checks are semi-joins (broadcast when the measured side
     is small, shuffled otherwise); every order-keyed input is reduced on order_id,
     so the order, payment and review joins share one hash partitioning of order_id.
+
+    `header_filter` (over order_headers columns) restricts the fact to some orders.
+    It is applied before the headers are de-duplicated, where it reaches the scan;
+    that is exact because repeated header rows are copies of each other.
     """
     product_ids = products.select("product_id")
     seller_ids = sellers.select("seller_id")
@@ -165,6 +169,8 @@ def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
     kept_items = (items.dropDuplicates(["order_id", "order_item_id"])
                   .join(product_ids, "product_id", "left_semi")
                   .join(seller_ids, "seller_id", "left_semi"))
+    if header_filter is not None:
+        headers = headers.where(header_filter)
     orders = (headers.dropDuplicates(["order_id"])
               .join(customer_ids, "customer_id", "left_semi")
               .select("order_id", "customer_id", "order_status",

@@ -54,17 +54,17 @@ def surrogate_key_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Reports ---------------------------------------------------------------------
 
 def monthly_revenue_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_revenue_trend(Warehouse(spark, raw_dir).fact)
+    return reports.monthly_revenue_trend(Warehouse(spark, raw_dir).valid_fact)
 
 
 def top_products_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.top_products_by_category(wh.fact, wh.dim_product)
+    return reports.top_products_by_category(wh.valid_fact, wh.dim_product)
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.cohort_retention(wh.fact, wh.customer_lookup)
+    return reports.cohort_retention(wh.valid_fact, wh.customer_lookup)
 
 
 def rfm_segmentation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -78,16 +78,16 @@ def rfm_score_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def delivered_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.delivered_category_revenue(wh.fact, wh.dim_product)
+    return reports.delivered_category_revenue(wh.fact_where(F.col("order_status") == "delivered"), wh.dim_product)
 
 
 def cumulative_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.cumulative_monthly_revenue(Warehouse(spark, raw_dir).fact)
+    return reports.cumulative_monthly_revenue(Warehouse(spark, raw_dir).valid_fact)
 
 
 def category_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.category_revenue_share(wh.fact, wh.dim_product)
+    return reports.category_revenue_share(wh.valid_fact, wh.dim_product)
 
 
 def late_delivery_by_state(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
@@ -102,12 +102,12 @@ def late_delivery_by_state_per_order(spark: SparkSession, raw_dir: str, min_orde
 
 def monthly_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.monthly_category_revenue(wh.fact, wh.dim_product)
+    return reports.monthly_category_revenue(wh.valid_fact, wh.dim_product)
 
 
 def monthly_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.monthly_category_growth(reports.monthly_category_revenue_rows(wh.fact, wh.dim_product))
+    return reports.monthly_category_growth(reports.monthly_category_revenue_rows(wh.valid_fact, wh.dim_product))
 
 
 def seller_late_delivery_rate(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
@@ -125,34 +125,34 @@ def review_score_by_delivery_outcome(spark: SparkSession, raw_dir: str) -> DataF
 
 def revenue_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.revenue_by_weekday(wh.fact, wh.dim_date)
+    return reports.revenue_by_weekday(wh.valid_fact, wh.dim_date)
 
 
 def quarterly_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.quarterly_state_revenue(wh.fact, wh.customer_lookup)
+    return reports.quarterly_state_revenue(wh.valid_fact, wh.customer_lookup)
 
 
 def customer_lifetime_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.customer_lifetime_summary(wh.fact, wh.customer_lookup)
+    return reports.customer_lifetime_summary(wh.valid_fact, wh.customer_lookup)
 
 
 def seller_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.seller_revenue_share(Warehouse(spark, raw_dir).fact)
+    return reports.seller_revenue_share(Warehouse(spark, raw_dir).valid_fact)
 
 
 def freight_share_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return reports.freight_share_by_state(wh.fact, wh.customer_lookup)
+    return reports.freight_share_by_state(wh.valid_fact, wh.customer_lookup)
 
 
 def seller_monthly_top3(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.seller_monthly_top3(Warehouse(spark, raw_dir).fact)
+    return reports.seller_monthly_top3(Warehouse(spark, raw_dir).valid_fact)
 
 
 def monthly_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_order_payments(Warehouse(spark, raw_dir).fact)
+    return reports.monthly_order_payments(Warehouse(spark, raw_dir).valid_fact)
 
 
 def category_review_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def staging_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_monthly_distinct_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return approx.approx_monthly_distinct_buyers(wh.fact, wh.customer_lookup)
+    return approx.approx_monthly_distinct_buyers(wh.valid_fact, wh.customer_lookup)
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:

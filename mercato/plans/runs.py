@@ -21,14 +21,14 @@ def snapshot_create(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the monthly category revenue as a snapshot and read it back."""
     wh = Warehouse(spark, raw_dir)
     root = new_work_dir(spark, "snapshot")
-    return snapshots.snapshot_create(reports.monthly_category_revenue_rows(wh.fact, wh.dim_product), root)
+    return snapshots.snapshot_create(reports.monthly_category_revenue_rows(wh.valid_fact, wh.dim_product), root)
 
 
 def snapshot_read(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Create the snapshot from the current tables, then answer from the snapshot alone."""
     wh = Warehouse(spark, raw_dir)
     root = new_work_dir(spark, "snapshot")
-    snapshots.snapshot_create(reports.monthly_category_revenue_rows(wh.fact, wh.dim_product), root)
+    snapshots.snapshot_create(reports.monthly_category_revenue_rows(wh.valid_fact, wh.dim_product), root)
     return snapshots.snapshot_read(spark, root)
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from mercato.functions.columns import is_valid_status
 from mercato.operators import model
 from mercato.sources.raw import read_raw, staged
 
@@ -61,10 +62,20 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
+        return self.fact_where(None)
+
+    @cached_property
+    def valid_fact(self) -> DataFrame:
+        """Fact rows of valid orders only (status known, not canceled or unavailable),
+        with the status test applied at the order header scan."""
+        return self.fact_where(is_valid_status("order_status"))
+
+    def fact_where(self, header_filter: Column | None) -> DataFrame:
+        """The fact restricted to orders whose header passes `header_filter`."""
         return model.fact_order_items(
             self.raw("order_items"), self.raw("order_headers"), self.raw("customers"),
             self.raw("products"), self.raw("sellers"), self.raw("order_payments"),
-            self.raw("order_reviews"))
+            self.raw("order_reviews"), header_filter)
 
     def with_table(self, name: str, df: DataFrame) -> "Warehouse":
         """A warehouse whose raw table `name` is replaced by `df`."""
