@@ -152,32 +152,35 @@ class TableConstraints:
 def check_constraints(tables: Iterable[TableConstraints]) -> DataFrame:
     """Violations of declared constraints as (table_name, constraint_name, affected_count).
 
-    - unique:a,b: among rows whose key has no NULL, rows beyond the first per value.
+    - unique:a,b: among rows whose key has no NULL, rows beyond the first per value,
+      i.e. rows with a complete key minus distinct complete keys.
     - not_null:c: rows with a NULL in c.
     - references:c: rows whose non-NULL c has no parent row.
-    Unique counts come from a partial aggregate per key; references are anti joins
-    on the key alone, so neither ever gathers a whole table in one task.
+    Each table's NOT NULL and unique counts come from one aggregate pass. A reference
+    check first counts rows per key value (a partial aggregate), then anti-joins the
+    distinct keys with the parent, so the join reads keys rather than rows.
     """
     parts: list[DataFrame] = []
     for t in tables:
         metrics: list[Column] = []
         names: list[str] = []
-        for i, col in enumerate(t.not_null):
-            metrics.append(F.count_if(F.col(col).isNull()).alias(f"__nn{i}"))
+        for col in t.not_null:
+            metrics.append(F.count_if(F.col(col).isNull()))
             names.append(f"not_null:{col}")
-        if metrics:
-            counts = t.df.agg(*metrics)
-            parts.append(_named_counts(counts, t.name, names, [f"__nn{i}" for i in range(len(names))]))
         for key in t.unique:
-            keyed = t.df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-            surplus = (keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-                       .where(F.col("n") > 1)
-                       .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("__u")))
-            parts.append(_named_counts(surplus, t.name, [f"unique:{','.join(key)}"], ["__u"]))
+            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+            value = F.struct(*key) if len(key) > 1 else F.col(key[0])
+            metrics.append(F.count_if(complete) - F.count_distinct(F.when(complete, value)))
+            names.append(f"unique:{','.join(key)}")
+        if metrics:
+            cols = [f"__m{i}" for i in range(len(metrics))]
+            counts = t.df.agg(*[m.alias(c) for m, c in zip(metrics, cols)])
+            parts.append(_named_counts(counts, t.name, names, cols))
         for col, (parent, parent_col) in t.references.items():
-            orphans = (t.df.where(F.col(col).isNotNull()).select(F.col(col).alias("__k"))
-                       .join(parent.select(F.col(parent_col).alias("__k")), "__k", "left_anti")
-                       .agg(F.count(F.lit(1)).alias("__r")))
+            per_key = t.df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__k")).agg(
+                F.count(F.lit(1)).alias("__n"))
+            orphans = (per_key.join(parent.select(F.col(parent_col).alias("__k")), "__k", "left_anti")
+                       .agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__r")))
             parts.append(_named_counts(orphans, t.name, [f"references:{col}"], ["__r"]))
     if not parts:
         raise ValueError("no constraints given")

@@ -9,11 +9,14 @@ staged inputs by deterministic plans, a rerun produces identical tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.columns import is_valid_status
 from mercato.operators import quality
+from mercato.operators.model import FACT_COLUMNS
 from mercato.plans import layout
+from mercato.plans.concurrent import run_all
 from mercato.plans.store import StoreError, VersionedTable, read_group_table
 from mercato.plans.warehouse import Warehouse
 
@@ -50,10 +53,16 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
     group = VersionedTable(spark, root)
     write_id = group.new_data_path()
     entries = {}
+    observed = {}
+    writes = {}
     for name, df in _arranged(wh).items():
         path = f"{write_id}/{name}"
-        _writer(name, df.write).mode("error").parquet(path)
+        obs = Observation(f"rows_{name}")
+        writer = _writer(name, df.observe(obs, F.count(F.lit(1)).alias("rows")).write).mode("error")
+        writes[name] = (lambda w=writer, p=path: w.parquet(p))
+        observed[name] = obs
         entries[name] = {"path": path, "schema": df.schema.json()}
+    run_all(writes)
     version = {"meta": {"tables": entries}}
     written = {n: read_group_table(spark, root, n, version) for n in WAREHOUSE_TABLES}
     violations = quality.check_constraints(quality.warehouse_constraints(
@@ -61,7 +70,7 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
         written["fact_order_items"])).collect()
     if violations:
         raise ConstraintViolation([(r[0], r[1], r[2]) for r in violations])
-    counts = {n: written[n].count() for n in WAREHOUSE_TABLES}
+    counts = {n: int(observed[n].get["rows"]) for n in WAREHOUSE_TABLES}
     group.commit([write_id], {"tables": entries, "row_counts": counts})
     return published_counts(spark, root)
 
@@ -74,14 +83,63 @@ def published_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    df = read_group_table(spark, root, name)
+def read_published(spark: SparkSession, root: str, name: str, version: dict | None = None) -> DataFrame:
+    df = read_group_table(spark, root, name, version)
     if name == "fact_order_items":
-        from mercato.operators.model import FACT_COLUMNS
         return df.select(*FACT_COLUMNS)
     return df
 
 
+class PublishedWarehouse:
+    """The tables of one published warehouse version, for reports over stored data.
+
+    The version is resolved once, so every table a report reads comes from the
+    same publish even if a rebuild commits meanwhile. The stored fact is laid out
+    by status, so the valid-order filter prunes whole status folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.version = VersionedTable(spark, root).latest()
+        if self.version is None:
+            raise StoreError(f"{root}: no warehouse published")
+
+    def table(self, name: str) -> DataFrame:
+        return read_published(self.spark, self.root, name, self.version)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.table("fact_order_items")
+
+    @property
+    def valid_fact(self) -> DataFrame:
+        return self.fact.where(is_valid_status("order_status"))
+
+    def fact_where(self, condition) -> DataFrame:
+        return self.fact.where(condition)
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self.table("dim_date")
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self.table("dim_customer")
+
+    @property
+    def customer_lookup(self) -> DataFrame:
+        return self.table("dim_customer")
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self.table("dim_product")
+
+    @property
+    def dim_seller(self) -> DataFrame:
+        return self.table("dim_seller")
+
+
 def store_report(df: DataFrame, root: str, kind: str) -> DataFrame:
     """Store a small report (quality results, quarantined rows) as a published table."""
     table = VersionedTable(df.sparkSession, root)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.sources.schemas import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES
 
@@ -17,13 +16,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw extract with its declared column names and types.
 
-    Columns are selected by name and cast to the declared type, so an extract
+    The declared schema is handed to the reader, so no file footers are read to
+    infer one while the plan is built; Parquet binds columns by name, so an extract
     whose columns arrive in another order, or with extra columns, still binds
-    correctly and the scan reads only what later steps keep.
+    correctly, and the scan reads only the columns later steps keep.
     """
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 def read_all_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
