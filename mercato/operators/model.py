@@ -144,9 +144,37 @@ FACT_COLUMNS: tuple[str, ...] = (
 )
 
 
+# Above this many distinct missing key values, existence checks fall back to a
+# shuffled semi join instead of broadcasting the missing values (~50 bytes each).
+MAX_BROADCAST_MISSING_KEYS = 100_000
+
+
+def keep_known(df: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None,
+               max_missing: int = MAX_BROADCAST_MISSING_KEYS) -> DataFrame:
+    """Rows of `df` whose `key` is non-NULL and present in `parent`.
+
+    Unknown keys are rare, so they are found at key level: the distinct keys of
+    `df` anti-joined with the parent's keys, which shuffles one column of distinct
+    values rather than the rows. When at most `max_missing` values are missing,
+    they are stored with a reliable checkpoint and removed with a broadcast anti
+    join, so the rows of `df` are not shuffled for the check at all. Otherwise a
+    shuffled semi join does the work.
+    """
+    pk = parent_key or key
+    present = df.where(F.col(key).isNotNull())
+    parent_keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
+    missing = (present.select(key).distinct()
+               .join(parent_keys, key, "left_anti")
+               .checkpoint(eager=True))
+    if missing.count() <= max_missing:
+        return present.join(F.broadcast(missing), key, "left_anti")
+    return present.join(parent_keys, key, "left_semi")
+
+
 def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
                      products: DataFrame, sellers: DataFrame, payments: DataFrame,
-                     reviews: DataFrame, header_filter: Column | None = None) -> DataFrame:
+                     reviews: DataFrame, header_filter: Column | None = None,
+                     checked_existence: bool = True) -> DataFrame:
     """Item-grain sales fact.
 
     Items whose order, customer record, product or seller is missing are dropped.
@@ -154,25 +182,29 @@ def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
     score) repeat on each item. Payments and reviews are reduced to one row per
     order before they are joined, so they can never fan out the items.
 
-    Plan shape: existence checks are semi-joins (broadcast when the measured side
-    is small, shuffled otherwise); every order-keyed input is reduced on order_id,
-    so the order, payment and review joins share one hash partitioning of order_id.
+    Plan shape: with `checked_existence` (the default) the product, seller and
+    customer checks run at key level (`keep_known`) and never shuffle item or
+    header rows, and every order-keyed input is reduced on order_id, so the
+    order, payment and review joins share one hash partitioning of order_id. Items
+    are shuffled twice (de-duplication with partial aggregation, then order_id),
+    headers once. Without it, the checks are plain semi joins that Spark may
+    broadcast by measured size, and otherwise shuffles.
 
     `header_filter` (over order_headers columns) restricts the fact to some orders.
     It is applied before the headers are de-duplicated, where it reaches the scan;
     that is exact because repeated header rows are copies of each other.
     """
-    product_ids = products.select("product_id")
-    seller_ids = sellers.select("seller_id")
-    customer_ids = customers.select("customer_id")
-
-    kept_items = (items.dropDuplicates(["order_id", "order_item_id"])
-                  .join(product_ids, "product_id", "left_semi")
-                  .join(seller_ids, "seller_id", "left_semi"))
     if header_filter is not None:
         headers = headers.where(header_filter)
-    orders = (headers.dropDuplicates(["order_id"])
-              .join(customer_ids, "customer_id", "left_semi")
+    if checked_existence:
+        known_items = keep_known(keep_known(items, "product_id", products), "seller_id", sellers)
+        known_headers = keep_known(headers, "customer_id", customers)
+    else:
+        known_items = (items.join(products.select("product_id"), "product_id", "left_semi")
+                       .join(sellers.select("seller_id"), "seller_id", "left_semi"))
+        known_headers = headers.join(customers.select("customer_id"), "customer_id", "left_semi")
+    kept_items = known_items.dropDuplicates(["order_id", "order_item_id"])
+    orders = (known_headers.dropDuplicates(["order_id"])
               .select("order_id", "customer_id", "order_status",
                       F.to_date("order_purchase_timestamp").alias("date_key"),
                       *delivery_flag_columns()))

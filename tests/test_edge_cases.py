@@ -205,3 +205,18 @@ def test_decimal_totals_keep_precision(spark):
         t.item(f"o{i}", 1, price="0.10", freight="0.20")
     rows = reports.monthly_revenue_trend(t.warehouse(spark).fact).collect()
     assert rows[0].revenue == Decimal("0.90")
+
+
+def test_existence_check_paths_agree(spark):
+    t = basic(2).item("o0", 1).item("o0", 2, product="missing").item("o1", 1, product=None)
+    items = t.frames(spark)["order_items"]
+    products = t.frames(spark)["products"]
+    broadcast_path = {tuple(r) for r in model.keep_known(items, "product_id", products).collect()}
+    semi_join_path = {tuple(r) for r in model.keep_known(items, "product_id", products, max_missing=0).collect()}
+    assert broadcast_path == semi_join_path
+    assert {(r[0], r[1]) for r in broadcast_path} == {("o0", 1)}
+    wh = t.warehouse(spark)
+    lazy = model.fact_order_items(*[wh.raw(n) for n in ("order_items", "order_headers", "customers", "products",
+                                                        "sellers", "order_payments", "order_reviews")],
+                                  checked_existence=False)
+    assert sorted(map(tuple, lazy.collect())) == sorted(map(tuple, wh.fact.collect()))
