@@ -167,8 +167,8 @@ def keep_known(df: DataFrame, key: str, parent: DataFrame, parent_key: str | Non
                .join(parent_keys, key, "left_anti")
                .checkpoint(eager=True))
     if missing.count() <= max_missing:
-        return present.join(F.broadcast(missing), key, "left_anti")
-    return present.join(parent_keys, key, "left_semi")
+        return present.join(F.broadcast(missing), key, "left_anti").select(*df.columns)
+    return present.join(parent_keys, key, "left_semi").select(*df.columns)
 
 
 def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
