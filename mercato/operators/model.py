@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.concurrency import run_all
 from mercato.functions.ranking import global_row_number
 
 DEFAULT_CALENDAR_START = "2016-01-01"
@@ -149,28 +150,44 @@ FACT_COLUMNS: tuple[str, ...] = (
 MAX_BROADCAST_MISSING_KEYS = 100_000
 
 
-def keep_known(df: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None,
-               max_missing: int = MAX_BROADCAST_MISSING_KEYS) -> DataFrame:
-    """Rows of `df` whose `key` is non-NULL and present in `parent`.
-
-    Unknown keys are rare, so they are found at key level: the distinct keys of
-    `df` anti-joined with the parent's keys, which shuffles one column of distinct
-    values rather than the rows. When at most `max_missing` values are missing,
-    they are stored with a reliable checkpoint and removed with a broadcast anti
-    join, so the rows of `df` are not shuffled for the check at all. Otherwise a
-    shuffled semi join does the work.
+def missing_keys(df: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> tuple[DataFrame, int]:
+    """Distinct non-NULL values of `key` in `df` that `parent` lacks, stored with a
+    reliable checkpoint, and how many there are.
+
+    Works at key level: the distinct keys of `df` are anti-joined with the parent's
+    keys, which shuffles one column of distinct values rather than the rows.
     """
     pk = parent_key or key
-    present = df.where(F.col(key).isNotNull())
     parent_keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
-    missing = (present.select(key).distinct()
+    missing = (df.where(F.col(key).isNotNull()).select(key).distinct()
                .join(parent_keys, key, "left_anti")
                .checkpoint(eager=True))
-    if missing.count() <= max_missing:
-        return present.join(F.broadcast(missing), key, "left_anti").select(*df.columns)
+    return missing, missing.count()
+
+
+def drop_missing(df: DataFrame, key: str, parent: DataFrame, missing: tuple[DataFrame, int],
+                 parent_key: str | None = None, max_missing: int = MAX_BROADCAST_MISSING_KEYS) -> DataFrame:
+    """Rows of `df` with a non-NULL `key` not in the `missing` set found by `missing_keys`.
+
+    A missing set of at most `max_missing` values is removed with a broadcast anti
+    join, so the rows of `df` are not shuffled; a larger one falls back to a
+    shuffled semi join with the parent.
+    """
+    stored, count = missing
+    present = df.where(F.col(key).isNotNull())
+    if count <= max_missing:
+        return present.join(F.broadcast(stored), key, "left_anti").select(*df.columns)
+    parent_keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
     return present.join(parent_keys, key, "left_semi").select(*df.columns)
 
 
+def keep_known(df: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None,
+               max_missing: int = MAX_BROADCAST_MISSING_KEYS) -> DataFrame:
+    """Rows of `df` whose `key` is non-NULL and present in `parent` (see `missing_keys`
+    and `drop_missing`)."""
+    return drop_missing(df, key, parent, missing_keys(df, key, parent, parent_key), parent_key, max_missing)
+
+
 def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
                      products: DataFrame, sellers: DataFrame, payments: DataFrame,
                      reviews: DataFrame, header_filter: Column | None = None,
@@ -197,8 +214,15 @@ def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
     if header_filter is not None:
         headers = headers.where(header_filter)
     if checked_existence:
-        known_items = keep_known(keep_known(items, "product_id", products), "seller_id", sellers)
-        known_headers = keep_known(headers, "customer_id", customers)
+        # the three key-level checks are independent jobs: submit them together
+        found = run_all({
+            "product_id": lambda: missing_keys(items, "product_id", products),
+            "seller_id": lambda: missing_keys(items, "seller_id", sellers),
+            "customer_id": lambda: missing_keys(headers, "customer_id", customers),
+        })
+        known_items = drop_missing(drop_missing(items, "product_id", products, found["product_id"]),
+                                   "seller_id", sellers, found["seller_id"])
+        known_headers = drop_missing(headers, "customer_id", customers, found["customer_id"])
     else:
         known_items = (items.join(products.select("product_id"), "product_id", "left_semi")
                        .join(sellers.select("seller_id"), "seller_id", "left_semi"))

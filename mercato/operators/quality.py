@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.functions.concurrency import run_all
+
 CHECK_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType(), False),
     T.StructField("affected_count", T.LongType(), False),
@@ -149,17 +151,8 @@ class TableConstraints:
     references: Mapping[str, tuple[DataFrame, str]] = field(default_factory=dict)
 
 
-def check_constraints(tables: Iterable[TableConstraints]) -> DataFrame:
-    """Violations of declared constraints as (table_name, constraint_name, affected_count).
-
-    - unique:a,b: among rows whose key has no NULL, rows beyond the first per value,
-      i.e. rows with a complete key minus distinct complete keys.
-    - not_null:c: rows with a NULL in c.
-    - references:c: rows whose non-NULL c has no parent row.
-    Each table's NOT NULL and unique counts come from one aggregate pass. A reference
-    check first counts rows per key value (a partial aggregate), then anti-joins the
-    distinct keys with the parent, so the join reads keys rather than rows.
-    """
+def constraint_parts(tables: Iterable[TableConstraints]) -> list[DataFrame]:
+    """The independent pieces of `check_constraints`, one small result each."""
     parts: list[DataFrame] = []
     for t in tables:
         metrics: list[Column] = []
@@ -184,7 +177,29 @@ def check_constraints(tables: Iterable[TableConstraints]) -> DataFrame:
             parts.append(_named_counts(orphans, t.name, [f"references:{col}"], ["__r"]))
     if not parts:
         raise ValueError("no constraints given")
-    return reduce(DataFrame.unionByName, parts).where(F.col("affected_count") > 0)
+    return parts
+
+
+def check_constraints(tables: Iterable[TableConstraints]) -> DataFrame:
+    """Violations of declared constraints as (table_name, constraint_name, affected_count).
+
+    - unique:a,b: among rows whose key has no NULL, rows beyond the first per value,
+      i.e. rows with a complete key minus distinct complete keys.
+    - not_null:c: rows with a NULL in c.
+    - references:c: rows whose non-NULL c has no parent row.
+    Each table's NOT NULL and unique counts come from one aggregate pass. A reference
+    check first counts rows per key value (a partial aggregate), then anti-joins the
+    distinct keys with the parent, so the join reads keys rather than rows.
+    """
+    return reduce(DataFrame.unionByName, constraint_parts(tables)).where(F.col("affected_count") > 0)
+
+
+def constraint_violations(tables: Iterable[TableConstraints]) -> list[tuple[str, str, int]]:
+    """`check_constraints` evaluated with its pieces submitted as concurrent jobs."""
+    parts = constraint_parts(tables)
+    results = run_all({str(i): (lambda p=p: p.collect()) for i, p in enumerate(parts)})
+    rows = [r for i in range(len(parts)) for r in results[str(i)]]
+    return [(r[0], r[1], int(r[2])) for r in rows if r[2] > 0]
 
 
 def _named_counts(counts: DataFrame, table: str, names: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from mercato.functions.columns import is_valid_status
 from mercato.operators import quality
 from mercato.operators.model import FACT_COLUMNS
 from mercato.plans import layout
-from mercato.plans.concurrent import run_all
+from mercato.functions.concurrency import run_all
 from mercato.plans.store import StoreError, VersionedTable, read_group_table
 from mercato.plans.warehouse import Warehouse
 
@@ -65,11 +65,11 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
     run_all(writes)
     version = {"meta": {"tables": entries}}
     written = {n: read_group_table(spark, root, n, version) for n in WAREHOUSE_TABLES}
-    violations = quality.check_constraints(quality.warehouse_constraints(
+    violations = quality.constraint_violations(quality.warehouse_constraints(
         written["dim_date"], written["dim_customer"], written["dim_product"], written["dim_seller"],
-        written["fact_order_items"])).collect()
+        written["fact_order_items"]))
     if violations:
-        raise ConstraintViolation([(r[0], r[1], r[2]) for r in violations])
+        raise ConstraintViolation(violations)
     counts = {n: int(observed[n].get["rows"]) for n in WAREHOUSE_TABLES}
     group.commit([write_id], {"tables": entries, "row_counts": counts})
     return published_counts(spark, root)
