@@ -113,9 +113,11 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     de-duplicated with a partial aggregate first, so the window
     that finds each person's first month sees at most one row per active month.
     """
-    person_months = (_person_rows(valid_rows(fact), customers)
+    record_months = (valid_rows(fact)
+                     .select("customer_id", month_start("date_key").alias("month")).distinct())
+    person_months = (_person_rows(record_months, customers)
                      .where(F.col("customer_unique_id").isNotNull())
-                     .select("customer_unique_id", month_start("date_key").alias("month"))
+                     .select("customer_unique_id", "month")
                      .distinct())
     with_cohort = person_months.withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
@@ -136,11 +138,14 @@ def rfm_values(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per person over valid rows: recency in days from the latest fact date (any
     status), distinct orders, and summed price."""
     anchor = fact.agg(F.max("date_key").alias("__anchor"))
-    per_person = (_person_rows(valid_rows(fact), customers)
+    # reduce items to orders before attaching the person, then roll orders up per person
+    orders = (valid_rows(fact).groupBy("order_id", "customer_id")
+              .agg(F.max("date_key").alias("d"), F.sum("price").alias("p")))
+    per_person = (_person_rows(orders, customers)
                   .groupBy("customer_unique_id")
-                  .agg(F.max("date_key").alias("__last"),
+                  .agg(F.max("d").alias("__last"),
                        F.count_distinct("order_id").alias("frequency"),
-                       _money(F.sum("price")).alias("monetary")))
+                       _money(F.sum("p")).alias("monetary")))
     return (per_person.crossJoin(F.broadcast(anchor))
             .select("customer_unique_id",
                     F.datediff("__anchor", "__last").cast("int").alias("recency_days"),
