@@ -440,3 +440,42 @@ def category_review_scores(fact: DataFrame, dim_product: DataFrame) -> DataFrame
                     exact_round(F.col("__s"), F.col("reviewed_orders"), 2).alias("avg_review_score"),
                     "low_score_orders")
             .orderBy("category_english"))
+
+
+def state_route_delivery(fact: DataFrame, sellers_dim: DataFrame, customers: DataFrame,
+                         min_items: int = 30) -> DataFrame:
+    """Late-delivery rate and mean days against the estimate per route (seller state to
+    customer state), counted per delivered item, for routes with enough items.
+
+    Rows are first reduced per (seller, customer record) pair, then the two states are
+    attached, so each join reads one row per pair rather than per item.
+    """
+    per_pair = (fact.where(F.col("is_late").isNotNull())
+                .groupBy("seller_id", "customer_id")
+                .agg(*[c.alias(n) for n, c in _late_aggs().items()]))
+    routes = (per_pair
+              .join(sellers_dim.select("seller_id", F.col("state").alias("seller_state")), "seller_id")
+              .join(customers.select("customer_id", F.col("state").alias("customer_state")), "customer_id")
+              .groupBy("seller_state", "customer_state")
+              .agg(*[c.alias(n) for n, c in _late_rollup().items()]))
+    return (routes.where(F.col("n") >= min_items)
+            .select("seller_state", "customer_state", *_late_columns("delivered_items", "late_items", False))
+            .orderBy(F.desc_nulls_first("pct_late"), F.asc_nulls_last("seller_state"),
+                     F.asc_nulls_last("customer_state")))
+
+
+def basket_size_mix(fact: DataFrame) -> DataFrame:
+    """Valid orders by basket size (items) and number of distinct sellers: orders,
+    revenue (price), and the late rate of those delivered."""
+    orders = (valid_rows(fact).groupBy("order_id", "is_late")
+              .agg(F.count(F.lit(1)).alias("items"),
+                   F.count_distinct("seller_id").alias("sellers"),
+                   F.sum("price").alias("r")))
+    return (orders.groupBy(F.col("items").cast("long").alias("items"), F.col("sellers").cast("long").alias("sellers"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 _money(F.sum("r")).alias("revenue"),
+                 F.count("is_late").alias("delivered_orders"),
+                 F.count_if(F.col("is_late")).alias("__late"))
+            .select("items", "sellers", "orders", "revenue", "delivered_orders",
+                    exact_round(F.lit(100) * F.col("__late"), F.col("delivered_orders"), 1).alias("pct_late"))
+            .orderBy("items", "sellers"))

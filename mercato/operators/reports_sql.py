@@ -257,3 +257,25 @@ SELECT category_english, COUNT(*) AS reviewed_orders,
        COUNT_IF(review_score IN (1, 2)) AS low_score_orders
 FROM pairs GROUP BY 1 ORDER BY 1
 """
+
+STATE_ROUTE_DELIVERY_SQL = f"""
+WITH {_W},
+src AS (SELECT s.state AS seller_state, c.state AS customer_state, f.is_late,
+               date_diff('day', f.estimated_delivery_date, f.delivered_date) AS d
+        FROM fact f JOIN dim_seller s USING (seller_id) JOIN dim_customer c USING (customer_id)
+        WHERE f.is_late IS NOT NULL)
+SELECT seller_state, customer_state, COUNT(*) AS delivered_items, COUNT_IF(is_late) AS late_items,
+       {_r('100 * COUNT_IF(is_late)', 'COUNT(*)', 1)} AS pct_late,
+       {_r('SUM(d)', 'COUNT(*)', 1)} AS avg_days_vs_estimate
+FROM src GROUP BY 1, 2 HAVING COUNT(*) >= 30
+"""
+
+BASKET_SIZE_MIX_SQL = f"""
+WITH {_W},
+o AS (SELECT order_id, ANY_VALUE(is_late) AS is_late, COUNT(*) AS items, COUNT(DISTINCT seller_id) AS sellers,
+             SUM(price) AS r FROM valid GROUP BY order_id)
+SELECT CAST(items AS BIGINT) AS items, CAST(sellers AS BIGINT) AS sellers, COUNT(*) AS orders,
+       CAST(SUM(r) AS DECIMAL(20,2)) AS revenue, COUNT(is_late) AS delivered_orders,
+       {_r('100 * COUNT_IF(is_late)', 'COUNT(is_late)', 1)} AS pct_late
+FROM o GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -282,3 +282,14 @@ def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     if bounds["lo"] is None:
         return model.dim_date(spark, model.DEFAULT_CALENDAR_START, model.DEFAULT_CALENDAR_END)
     return model.dim_date(spark, f"{bounds['lo'].year}-01-01", f"{bounds['hi'].year}-12-31")
+
+
+def state_route_delivery(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
+    """Late-delivery rate per (seller state, customer state) route."""
+    wh = Warehouse(spark, raw_dir)
+    return reports.state_route_delivery(wh.fact, wh.dim_seller, wh.customer_lookup, min_items)
+
+
+def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid orders by number of items and of sellers, with revenue and late rate."""
+    return reports.basket_size_mix(Warehouse(spark, raw_dir).valid_fact)

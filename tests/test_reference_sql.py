@@ -68,6 +68,8 @@ CASES = {
     "person_order_lookup": (runs.person_order_lookup, runs_sql.PERSON_ORDER_LOOKUP_SQL),
     "approx_top_sellers": (jobs.approx_top_sellers, runs_sql.APPROX_TOP_SELLERS_SQL),
     "dim_date": (jobs.dim_date, runs_sql.DIM_DATE_SQL),
+    "state_route_delivery": (jobs.state_route_delivery, reports_sql.STATE_ROUTE_DELIVERY_SQL),
+    "basket_size_mix": (jobs.basket_size_mix, reports_sql.BASKET_SIZE_MIX_SQL),
 }
 
 # Needs a NULL-free person id; the odd tables hold one, which must fail the build.
@@ -86,7 +88,8 @@ ODD = ["fact_order_items", "monthly_revenue_trend", "top_products_by_category",
        "review_score_by_delivery_outcome", "monthly_order_payments", "payment_item_reconciliation",
        "quality_report", "check_fact_constraints", "orphan_item_report", "staging_key_check",
        "latest_review", "order_payment_totals", "category_translation_gaps", "customer_lifetime_summary",
-       "freight_share_by_state", "delivery_time_by_state", "order_status_monthly_counts"]
+       "freight_share_by_state", "delivery_time_by_state", "order_status_monthly_counts",
+       "state_route_delivery", "basket_size_mix"]
 
 
 @pytest.mark.parametrize("name", ODD)
