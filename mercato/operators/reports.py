@@ -161,7 +161,7 @@ def rfm_segmentation(fact: DataFrame, customers: DataFrame, buckets: int = 4) ->
     single-partition window.
     """
     values = rfm_values(fact, customers).checkpoint(eager=True)
-    pid = F.asc("customer_unique_id")
+    pid = F.asc_nulls_last("customer_unique_id")
     orders = [
         ("recency_score", [F.desc_nulls_first("recency_days"), pid]),
         ("frequency_score", [F.asc_nulls_last("frequency"), pid]),

@@ -63,9 +63,9 @@ pv AS (SELECT c.customer_unique_id, MAX(v.date_key) AS last_date,
 base AS (SELECT customer_unique_id, CAST(date_diff('day', last_date, (SELECT a FROM anchor)) AS INTEGER) AS recency_days,
                 frequency, monetary FROM pv),
 s AS (SELECT *,
-             CAST(ntile(4) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_unique_id) AS INTEGER) AS recency_score,
-             CAST(ntile(4) OVER (ORDER BY frequency ASC NULLS LAST, customer_unique_id) AS INTEGER) AS frequency_score,
-             CAST(ntile(4) OVER (ORDER BY monetary ASC NULLS LAST, customer_unique_id) AS INTEGER) AS monetary_score
+             CAST(ntile(4) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_unique_id ASC NULLS LAST) AS INTEGER) AS recency_score,
+             CAST(ntile(4) OVER (ORDER BY frequency ASC NULLS LAST, customer_unique_id ASC NULLS LAST) AS INTEGER) AS frequency_score,
+             CAST(ntile(4) OVER (ORDER BY monetary ASC NULLS LAST, customer_unique_id ASC NULLS LAST) AS INTEGER) AS monetary_score
       FROM base)
 SELECT customer_unique_id, recency_days, frequency, monetary, recency_score, frequency_score, monetary_score,
        recency_score + frequency_score + monetary_score AS rfm_total
