@@ -29,13 +29,6 @@ def month_index(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Signed whole days from `earlier` to `later`."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.datediff(a, b)
-
-
 def cents(amount: Column) -> Column:
     """A DECIMAL(_, 2) money amount as an exact integer count of hundredths."""
     return (amount * F.lit(100)).cast("decimal(38,0)")

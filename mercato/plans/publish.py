@@ -145,7 +145,3 @@ def store_report(df: DataFrame, root: str, kind: str) -> DataFrame:
     table = VersionedTable(df.sparkSession, root)
     table.write_version(df, meta={"kind": kind})
     return table.read()
-
-
-def null_person_records(wh: Warehouse) -> DataFrame:
-    return wh.raw("customers").where(F.col("customer_unique_id").isNull())

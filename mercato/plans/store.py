@@ -9,8 +9,9 @@ A commit lists the data paths that make up the table at that version, plus
 free-form metadata (row counts, applied batch ids). Readers resolve the newest
 commit once and read exactly its paths, so a reader sees a complete old or a
 complete new version, never a mix, and older versions stay readable for readers
-that started before a switch. Publishing several tables together is one commit of
-a table group (see `publish_group`).
+that started before a switch. Several tables published together are one commit of
+a table group whose metadata names each table's folder (see
+`mercato.plans.publish.rebuild_warehouse`).
 
 Files go through the Hadoop FileSystem of the session, so the same code works on
 local disk, HDFS or an object store.
@@ -36,11 +37,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -149,27 +145,6 @@ class VersionedTable:
         return {"seq": seq, "paths": [*extra_paths, path], "meta": m}
 
 
-def publish_group(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                  meta: dict | None = None, writer=None) -> dict:
-    """Write several tables and publish them together in one commit of `root`.
-
-    Nothing becomes visible until every table is written; a failure leaves the
-    previous group version in place.
-    """
-    group = VersionedTable(spark, root)
-    write_id = group.new_data_path()
-    entries = {}
-    for name, df in tables.items():
-        path = f"{write_id}/{name}"
-        w = writer(name, df.write) if writer else df.write
-        w.mode("error").parquet(path)
-        entries[name] = {"path": path, "schema": df.schema.json()}
-    m = dict(meta or {})
-    m["tables"] = entries
-    seq = group.commit([write_id], m)
-    return {"seq": seq, "meta": m}
-
-
 def read_group_table(spark: SparkSession, root: str, name: str, version: dict | None = None) -> DataFrame:
     v = version or VersionedTable(spark, root).latest()
     if v is None:
