@@ -138,6 +138,9 @@ def delivery_flags(headers: DataFrame) -> DataFrame:
     return headers.dropDuplicates(["order_id"]).select("order_id", *delivery_flag_columns())
 
 
+ITEM_FACT_COLUMNS: tuple[str, ...] = ("order_id", "order_item_id", "product_id", "seller_id", "price",
+                                      "freight_value")
+
 FACT_COLUMNS: tuple[str, ...] = (
     "order_id", "order_item_id", "date_key", "customer_id", "product_id", "seller_id",
     "order_status", "price", "freight_value", "order_payment_total", "review_score",
@@ -203,8 +206,8 @@ def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
     customer checks run at key level (`keep_known`) and never shuffle item or
     header rows, and every order-keyed input is reduced on order_id, so the
     order, payment and review joins share one hash partitioning of order_id. Items
-    are shuffled twice (de-duplication with partial aggregation, then order_id),
-    headers once. Without it, the checks are plain semi joins that Spark may
+    are shuffled twice (hash de-duplication with partial aggregation, then
+    order_id), headers once. Without it, the checks are plain semi joins that Spark may
     broadcast by measured size, and otherwise shuffles.
 
     `header_filter` (over order_headers columns) restricts the fact to some orders.
@@ -227,7 +230,9 @@ def fact_order_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
         known_items = (items.join(products.select("product_id"), "product_id", "left_semi")
                        .join(sellers.select("seller_id"), "seller_id", "left_semi"))
         known_headers = headers.join(customers.select("customer_id"), "customer_id", "left_semi")
-    kept_items = known_items.dropDuplicates(["order_id", "order_item_id"])
+    # Repeated item rows are copies, so distinct rows over the columns the fact uses
+    # are the distinct keys; grouping on all of them keeps the aggregate hash-based.
+    kept_items = known_items.select(*ITEM_FACT_COLUMNS).distinct()
     orders = (known_headers.dropDuplicates(["order_id"])
               .select("order_id", "customer_id", "order_status",
                       F.to_date("order_purchase_timestamp").alias("date_key"),
