@@ -77,3 +77,10 @@ def test_single_partition_only_gathers_partial_aggregates(spark, name):
 def test_single_partition_detector_sees_global_totals(spark):
     plan = plan_of(jobs.seller_revenue_share(spark, data_dir("sf0.001")))
     assert single_partition_inputs(plan) == ["HashAggregate"]
+
+
+@pytest.mark.parametrize("name", ["top_products_by_category", "seller_monthly_top3"])
+def test_top_levels_are_limited_before_the_shuffle(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert re.search(r"dense_rank\([^)]*\), 3, Partial", plan)
+    assert re.search(r"dense_rank\([^)]*\), 3, Final", plan)
