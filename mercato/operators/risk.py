@@ -1,9 +1,9 @@
 """Late-delivery risk: a logistic regression learned from delivered orders' late flags,
 used to score orders that have not been delivered yet.
 
-Features are known when an order is placed: the promised lead time, basket size,
-price and freight, the purchase month and weekday, and the customer's state (late
-rates differ by state). Orders are reduced to one row each before training, and
+Features are known when an order is placed: the promised lead time, basket size and
+number of sellers, price and freight, the purchase month and weekday, the customer's
+and the seller's state (late rates differ by state) and whether both are the same. Orders are reduced to one row each before training, and
 training and scoring are Spark ML stages distributed over the orders.
 """
 
@@ -19,36 +19,56 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import EXCLUDED_STATUSES
 
-NUMERIC = ("lead_days", "items", "log_price", "log_freight", "freight_ratio", "purchase_month", "purchase_weekday")
+NUMERIC = ("lead_days", "items", "sellers", "log_price", "log_freight", "freight_ratio", "purchase_month",
+           "purchase_weekday", "same_state")
+CATEGORICAL = ("state", "seller_state")
 
 
-def order_features(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def _norm_state(col):
+    return F.coalesce(F.upper(F.trim(col)), F.lit(""))
+
+
+def order_features(fact: DataFrame, customers: DataFrame, sellers_dim: DataFrame) -> DataFrame:
     """One row per order with its features, label (is_late as 0/1, NULL when not
-    delivered) and the columns needed to pick training and scoring rows."""
-    orders = (fact.groupBy("order_id", "customer_id", "order_status", "date_key",
-                           "estimated_delivery_date", "delivered_date", "is_late")
-              .agg(F.count(F.lit(1)).alias("items"),
-                   F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("price"),
-                   F.coalesce(F.sum("freight_value"), F.lit(0)).cast("double").alias("freight")))
-    return (orders.join(customers.select("customer_id", "state"), "customer_id", "left")
+    delivered) and the columns needed to pick training and scoring rows.
+
+    Items are reduced per (order, seller) before the seller's state is attached, then
+    per order; states are compared after trimming and upper-casing."""
+    order_cols = ["order_id", "customer_id", "order_status", "date_key", "estimated_delivery_date",
+                  "delivered_date", "is_late"]
+    per_seller = (fact.groupBy(*order_cols, "seller_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+                  .join(sellers_dim.select("seller_id", _norm_state(F.col("state")).alias("ss")), "seller_id", "left"))
+    orders = (per_seller.groupBy(*order_cols)
+              .agg(F.sum("n").alias("items"),
+                   F.count(F.lit(1)).alias("sellers"),
+                   F.coalesce(F.sum("p"), F.lit(0)).cast("double").alias("price"),
+                   F.coalesce(F.sum("f"), F.lit(0)).cast("double").alias("freight"),
+                   F.coalesce(F.max("ss"), F.lit("")).alias("seller_state")))
+    states = customers.select("customer_id", _norm_state(F.col("state")).alias("state"))
+    return (orders.join(states, "customer_id", "left")
             .select("order_id", "order_status", "date_key", "estimated_delivery_date", "delivered_date",
-                    F.coalesce(F.upper(F.trim("state")), F.lit("")).alias("state"),
+                    F.coalesce("state", F.lit("")).alias("state"), "seller_state",
                     F.coalesce(F.datediff("estimated_delivery_date", "date_key"), F.lit(0)).cast("double")
                     .alias("lead_days"),
                     F.col("items").cast("double").alias("items"),
+                    F.col("sellers").cast("double").alias("sellers"),
                     F.log1p(F.greatest("price", F.lit(0.0))).alias("log_price"),
                     F.log1p(F.greatest("freight", F.lit(0.0))).alias("log_freight"),
                     (F.col("freight") / F.greatest(F.col("price"), F.lit(1.0))).alias("freight_ratio"),
                     F.coalesce(F.month("date_key"), F.lit(0)).cast("double").alias("purchase_month"),
                     F.coalesce(F.weekday("date_key"), F.lit(0)).cast("double").alias("purchase_weekday"),
+                    (F.coalesce(F.col("state"), F.lit("")) == F.col("seller_state")).cast("double").alias("same_state"),
                     F.col("is_late").cast("double").alias("label")))
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="state", outputCol="state_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["state_idx"], outputCols=["state_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC, "state_vec"], outputCol="features"),
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=max_iter, standardization=True),
     ])
@@ -63,13 +83,13 @@ def late_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
             .withColumn("late_risk", vector_to_array("probability")[1]))
 
 
-def late_delivery_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def late_delivery_risk(fact: DataFrame, customers: DataFrame, sellers_dim: DataFrame) -> DataFrame:
     """Train on every delivered order; score the valid orders not yet delivered.
 
     Output: order_id, order_status, purchase date, estimated delivery date and
     late_risk, the modelled probability of arriving after the estimate.
     """
-    features = order_features(fact, customers).checkpoint(eager=True)
+    features = order_features(fact, customers, sellers_dim).checkpoint(eager=True)
     model = train_late_risk(features)
     pending = features.where(F.col("delivered_date").isNull() & F.col("order_status").isNotNull()
                              & ~F.col("order_status").isin(*EXCLUDED_STATUSES))
@@ -78,10 +98,11 @@ def late_delivery_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
                     "estimated_delivery_date", "late_risk"))
 
 
-def held_out_auc(fact: DataFrame, customers: DataFrame, split_date: str) -> tuple[float, int, int]:
+def held_out_auc(fact: DataFrame, customers: DataFrame, sellers_dim: DataFrame,
+                 split_date: str) -> tuple[float, int, int]:
     """Train on orders purchased before `split_date`, measure the area under the ROC
     curve on delivered orders purchased from it on. Returns (auc, train rows, test rows)."""
-    features = order_features(fact, customers).where(F.col("label").isNotNull()).checkpoint(eager=True)
+    features = order_features(fact, customers, sellers_dim).where(F.col("label").isNotNull()).checkpoint(eager=True)
     cut = F.lit(split_date).cast("date")
     train = features.where(F.col("date_key") < cut)
     test = features.where(F.col("date_key") >= cut)

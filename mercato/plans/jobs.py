@@ -269,7 +269,7 @@ def rfm_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def late_delivery_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
-    return risk.late_delivery_risk(wh.fact, wh.customer_lookup)
+    return risk.late_delivery_risk(wh.fact, wh.customer_lookup, wh.dim_seller)
 
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:

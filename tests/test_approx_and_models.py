@@ -80,12 +80,12 @@ def test_kmeans_assigns_nearest_centre(spark, wh):
 
 def test_late_risk_beats_chance_on_held_out_orders(spark):
     big = Warehouse(spark, data_dir("sf0.1"))
-    auc, n_train, n_test = risk.held_out_auc(big.fact, big.customer_lookup, "2018-03-01")
+    auc, n_train, n_test = risk.held_out_auc(big.fact, big.customer_lookup, big.dim_seller, "2018-03-01")
     assert n_train > 1000 and n_test > 1000
     assert auc > 0.55
 
 
 def test_late_risk_scores_pending_orders(wh):
-    scored = risk.late_delivery_risk(wh.fact, wh.customer_lookup).collect()
+    scored = risk.late_delivery_risk(wh.fact, wh.customer_lookup, wh.dim_seller).collect()
     assert scored and all(0.0 <= r.late_risk <= 1.0 for r in scored)
     assert all(r.order_status not in ("canceled", "unavailable") for r in scored)
