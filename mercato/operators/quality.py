@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.concurrency import run_all
+from mercato.operators.model import MAX_BROADCAST_MISSING_KEYS, missing_keys
 
 
 def _failing(counts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -220,23 +221,32 @@ def orphan_items(items: DataFrame, headers: DataFrame, customers: DataFrame,
     """Staged items the fact drops, each with the first reason that applies:
     no_order, no_customer, no_product, no_seller.
 
-    Each existence test is a left join to a de-duplicated key set with a marker
-    column, so every item is tested exactly once without fan-out.
+    Unknown product, seller and customer ids are found at key level (distinct ids
+    anti-joined with their table), so items are joined only to their order; the
+    small sets of unknown ids are matched by broadcast when their size allows.
     """
-    order_customer = headers.dropDuplicates(["order_id"]).select("order_id", "customer_id", F.lit(True).alias("__o"))
-    known_customers = customers.select("customer_id").distinct().withColumn("__c", F.lit(True))
-    orders = order_customer.join(known_customers, "customer_id", "left").select("order_id", "__o", "__c")
-    known_products = products.select("product_id").distinct().withColumn("__p", F.lit(True))
-    known_sellers = sellers.select("seller_id").distinct().withColumn("__s", F.lit(True))
-    tested = (items.select("order_id", "order_item_id", "product_id", "seller_id")
-              .dropDuplicates(["order_id", "order_item_id"])
-              .join(orders, "order_id", "left")
-              .join(known_products, "product_id", "left")
-              .join(known_sellers, "seller_id", "left"))
+    found = run_all({
+        "product_id": lambda: missing_keys(items, "product_id", products),
+        "seller_id": lambda: missing_keys(items, "seller_id", sellers),
+        "customer_id": lambda: missing_keys(headers, "customer_id", customers),
+    })
+
+    def flag(df: DataFrame, key: str, marker: str) -> DataFrame:
+        stored, count = found[key]
+        unknown = stored.withColumn(marker, F.lit(True))
+        if count <= MAX_BROADCAST_MISSING_KEYS:
+            unknown = F.broadcast(unknown)
+        return df.join(unknown, key, "left")
+
+    orders = flag(headers.dropDuplicates(["order_id"]).select("order_id", "customer_id", F.lit(True).alias("__o")),
+                  "customer_id", "__no_c").select("order_id", "__o", "__no_c", "customer_id")
+    tested = flag(flag(items.select("order_id", "order_item_id", "product_id", "seller_id")
+                       .dropDuplicates(["order_id", "order_item_id"]),
+                       "product_id", "__no_p"), "seller_id", "__no_s").join(orders, "order_id", "left")
     reason = (F.when(F.col("__o").isNull(), F.lit("no_order"))
-              .when(F.col("__c").isNull(), F.lit("no_customer"))
-              .when(F.col("__p").isNull(), F.lit("no_product"))
-              .when(F.col("__s").isNull(), F.lit("no_seller")))
+              .when(F.col("customer_id").isNull() | F.col("__no_c").isNotNull(), F.lit("no_customer"))
+              .when(F.col("product_id").isNull() | F.col("__no_p").isNotNull(), F.lit("no_product"))
+              .when(F.col("seller_id").isNull() | F.col("__no_s").isNotNull(), F.lit("no_seller")))
     return (tested.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("order_id", "order_item_id", "reason"))
 
