@@ -97,3 +97,19 @@ def category_translation_gaps(products: DataFrame, translation: DataFrame, items
             .agg(F.count(F.lit(1)).alias("products"),
                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("items"))
             .orderBy("product_category_name"))
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per review month and score over distinct review rows: reviews, answered reviews
+    and the mean and longest hours from review creation to its answer (2 places)."""
+    seconds = F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    return (reviews.distinct()
+            .groupBy(month_start(F.to_date("review_creation_date")).alias("review_month"), "review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count(seconds).alias("answered"),
+                 F.sum(seconds).alias("__s"),
+                 F.max(seconds).alias("__m"))
+            .select("review_month", "review_score", "reviews", "answered",
+                    exact_round(F.col("__s"), F.col("answered") * F.lit(3600), 2).alias("avg_answer_hours"),
+                    exact_round(F.col("__m"), F.lit(3600), 2).alias("max_answer_hours"))
+            .orderBy(F.asc_nulls_last("review_month"), F.asc_nulls_last("review_score")))

@@ -58,3 +58,13 @@ SELECT gp.product_category_name, COUNT(DISTINCT gp.product_id) AS products,
 FROM gp LEFT JOIN it ON it.product_id = gp.product_id
 GROUP BY 1 ORDER BY 1
 """
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM order_reviews),
+s AS (SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS review_month, review_score,
+             date_diff('second', review_creation_date, review_answer_timestamp) AS sec FROM r)
+SELECT review_month, review_score, COUNT(*) AS reviews, COUNT(sec) AS answered,
+       {_r('SUM(sec)', 'COUNT(sec) * 3600', 2)} AS avg_answer_hours,
+       {_r('MAX(sec)', '3600', 2)} AS max_answer_hours
+FROM s GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""

@@ -293,3 +293,8 @@ def state_route_delivery(spark: SparkSession, raw_dir: str, min_items: int = 30)
 def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Valid orders by number of items and of sellers, with revenue and late rate."""
     return reports.basket_size_mix(Warehouse(spark, raw_dir).valid_fact)
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hours from review creation to answer per review month and score."""
+    return raw_reports.review_response_time(read_raw(spark, raw_dir, "order_reviews"))
