@@ -31,14 +31,15 @@ class StoreError(RuntimeError):
     pass
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The session's Hadoop FileSystem for `path`, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -46,7 +47,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Create `path` holding `text`; fail if it already exists."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     try:
         out = fs.create(p, False)
     except Exception as e:  # the file exists: another commit took this slot
@@ -59,7 +60,7 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
