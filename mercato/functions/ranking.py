@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PID = "__rank_pid"
@@ -27,34 +27,31 @@ def _partitions_for(df: DataFrame, requested: int | None) -> int:
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      num_partitions: int | None = None) -> DataFrame:
-    """Add `name`, numbering rows 1..n along `order`, which must be a total order.
+                      num_partitions: int | None = None, total_name: str | None = None) -> DataFrame:
+    """Add `name`, numbering rows 1..n along `order`, which must be a total order;
+    with `total_name`, also add n itself.
 
-    Returns a DataFrame over checkpointed data, so callers may read it repeatedly.
+    The result reads checkpointed data, so callers may use it repeatedly. The
+    per-partition counts and their running sums (one row per partition, so bounded
+    by the partition count) are attached by a broadcast join; nothing is collected.
     """
-    return numbered_with_total(df, order, name, num_partitions)[0]
-
-
-def numbered_with_total(df: DataFrame, order: Sequence[Column], name: str,
-                        num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """`global_row_number` plus the total row count, which the pass computes anyway."""
     n_parts = _partitions_for(df, num_partitions)
-    ranged = (df.repartitionByRange(n_parts, *order)
+    ranked = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               # monotonically_increasing_id() = (partition << 33) + position in partition
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    stored = ranged.checkpoint(eager=True)
-    counts = dict(stored.groupBy(_PID).count().collect())
-    offsets: list[int] = []
-    running = 0
-    for pid in range(n_parts):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
-    numbered = stored.withColumn(name, offset_col + F.col(_POS) + 1).drop(_PID, _POS)
-    return numbered, running
+    stored = ranked.checkpoint(eager=True)
+    counts = stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("__off"))
+    numbered = (stored.join(F.broadcast(offsets), _PID)
+                .withColumn(name, F.col("__off") + F.col(_POS) + 1))
+    if total_name:
+        total = counts.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias(total_name))
+        numbered = numbered.crossJoin(F.broadcast(total))
+    return numbered.drop(_PID, _POS, "__off")
 
 
 def bucket_of_rank(rank: Column, total: Column, buckets: int) -> Column:
@@ -76,6 +73,6 @@ def bucket_of_rank(rank: Column, total: Column, buckets: int) -> Column:
 def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str,
                  num_partitions: int | None = None) -> DataFrame:
     """Add `name`: the NTILE(`buckets`) of each row along the total order `order`."""
-    ranked, total = numbered_with_total(df, order, "__rank", num_partitions)
-    return (ranked.withColumn(name, bucket_of_rank(F.col("__rank"), F.lit(total).cast("long"), buckets))
-            .drop("__rank"))
+    ranked = global_row_number(df, order, "__rank", num_partitions, total_name="__total")
+    return (ranked.withColumn(name, bucket_of_rank(F.col("__rank"), F.col("__total"), buckets))
+            .drop("__rank", "__total"))

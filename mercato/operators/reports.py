@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import EXCLUDED_STATUSES, cents, is_valid_status, month_index, month_start
 from mercato.functions.numeric import exact_round
-from mercato.functions.ranking import numbered_with_total, bucket_of_rank
+from mercato.functions.ranking import global_ntile
 
 MONEY = "decimal(20,2)"
 
@@ -169,9 +169,7 @@ def rfm_segmentation(fact: DataFrame, customers: DataFrame, buckets: int = 4) ->
     ]
     scored = values
     for name, order in orders:
-        ranked, total = numbered_with_total(scored, order, "__rank")
-        scored = (ranked.withColumn(name, bucket_of_rank(F.col("__rank"), F.lit(total).cast("long"), buckets))
-                  .drop("__rank"))
+        scored = global_ntile(scored, order, buckets, name)
     return scored.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
         "recency_score", "frequency_score", "monetary_score",
