@@ -9,6 +9,8 @@ hold the id). Range partitioning spreads a dominant status over many files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,20 +29,48 @@ def _bloom(writer, columns):
     return writer
 
 
+def arrange(df: DataFrame, sort_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort rows on `sort_by` (NULLs last), so each output file
+    covers a narrow slice of those columns and a dominant value spreads over many files."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.asc_nulls_last(c) for c in sort_by]
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
+def layout_writer(partition_by: Sequence[str] = (), lookup_columns: Sequence[str] = ()):
+    """A writer setup: one folder per value of `partition_by`, bloom filters on `lookup_columns`."""
+    def setup(writer):
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        return _bloom(writer, lookup_columns)
+    return setup
+
+
+def write_layout(df: DataFrame, root: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
+                 lookup_columns: Sequence[str] = ()) -> DataFrame:
+    """Store `df` as a new version of the table at `root`, laid out for data skipping:
+    folders per `partition_by` value (partition pruning), rows range-sorted by
+    `partition_by` then `sort_by` (tight min/max statistics) and bloom filters on
+    `lookup_columns` (point lookups skip row groups). Returns the stored table."""
+    table = VersionedTable(df.sparkSession, root)
+    arranged = arrange(df, [*partition_by, *sort_by]) if (partition_by or sort_by) else df
+    table.write_version(arranged, meta={"layout": {"partition_by": list(partition_by), "sort_by": list(sort_by),
+                                                   "lookup_columns": list(lookup_columns)}},
+                        writer=layout_writer(partition_by, lookup_columns))
+    return table.read()
+
+
 def arrange_fact(fact: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    n = num_partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (fact.repartitionByRange(n, F.asc_nulls_last("order_status"), F.asc_nulls_last("date_key"))
-            .sortWithinPartitions(F.asc_nulls_last("order_status"), F.asc_nulls_last("date_key")))
+    return arrange(fact, ["order_status", "date_key"], num_partitions)
 
 
 def fact_writer(writer):
-    return _bloom(writer.partitionBy("order_status"), LOOKUP_COLUMNS)
+    return layout_writer(["order_status"], LOOKUP_COLUMNS)(writer)
 
 
 def write_fact_layout(fact: DataFrame, root: str) -> DataFrame:
     """Store the fact in the skipping-friendly layout and return the stored table."""
-    table = VersionedTable(fact.sparkSession, root)
-    table.write_version(arrange_fact(fact), meta={"layout": "fact"}, writer=fact_writer)
+    write_layout(fact, root, partition_by=["order_status"], sort_by=["date_key"], lookup_columns=LOOKUP_COLUMNS)
     return read_fact_layout(fact.sparkSession, root)
 
 
@@ -49,21 +79,18 @@ def read_fact_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrange_customers(dim_customer: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    n = num_partitions or int(dim_customer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (dim_customer.repartitionByRange(n, "customer_unique_id")
-            .sortWithinPartitions("customer_unique_id"))
+    return arrange(dim_customer, ["customer_unique_id"], num_partitions)
 
 
 def customer_writer(writer):
-    return _bloom(writer, ("customer_unique_id", "customer_id"))
+    return layout_writer((), ("customer_unique_id", "customer_id"))(writer)
 
 
 def write_customer_lookup(dim_customer: DataFrame, root: str) -> DataFrame:
     """Store the customer dimension sorted by person id with bloom filters, so a person's
     records are found by reading a few row groups."""
-    table = VersionedTable(dim_customer.sparkSession, root)
-    table.write_version(arrange_customers(dim_customer), meta={"layout": "customers"}, writer=customer_writer)
-    return table.read()
+    return write_layout(dim_customer, root, sort_by=["customer_unique_id"],
+                        lookup_columns=("customer_unique_id", "customer_id"))
 
 
 def delivered_category_revenue_on_layout(spark: SparkSession, fact_root: str,
