@@ -39,25 +39,35 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch
     return reader.parquet(source_dir)
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+# Default trigger: process every file present at start, then stop (an incremental
+# batch run). Pass e.g. {"processingTime": "1 minute"} to keep a query running.
+CATCH_UP = {"availableNow": True}
+
+
+def _run(query: StreamingQuery, trigger: dict) -> StreamingQuery:
+    """Wait for a catch-up run to finish (surfacing its error); return a continuous one."""
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return query
 
 
 def ingest_order_items(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-                       files_per_batch: int | None = None) -> None:
+                       files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each (order_id, order_item_id) to the staging folder the first time it arrives.
 
-    Runs until the files present at start are processed; call again to resume.
+    By default runs until the files present at start are processed; call again to
+    resume where it stopped.
     """
+    trigger = trigger or CATCH_UP
     items = read_stream(spark, source_dir, "order_items", files_per_batch)
     query = (items.dropDuplicates(list(RAW_KEYS["order_items"]))
              .writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
+             .trigger(**trigger)
              .start(target_dir))
-    _run(query)
+    return _run(query, trigger)
 
 
 def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -80,21 +90,24 @@ def _upserting(table: VersionedTable, key: Sequence[str], bucket_by: str, bucket
 
 
 def _maintain(result: DataFrame, table_root: str, checkpoint_dir: str, key: Sequence[str],
-              bucket_by: str, buckets: int) -> None:
+              bucket_by: str, buckets: int, trigger: dict | None) -> StreamingQuery:
+    trigger = trigger or CATCH_UP
     table = VersionedTable(result.sparkSession, table_root)
     query = (result.writeStream.outputMode("update")
              .foreachBatch(_upserting(table, key, bucket_by, buckets))
              .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
+             .trigger(**trigger)
              .start())
-    _run(query)
+    return _run(query, trigger)
 
 
 def latest_reviews(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str,
-                   files_per_batch: int | None = None, buckets: int = 16) -> None:
+                   files_per_batch: int | None = None, buckets: int = 16,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Keep each order's latest review (the `latest_review` rule) in an upserted table."""
     reviews = read_stream(spark, source_dir, "order_reviews", files_per_batch)
-    _maintain(model.latest_review(reviews), table_root, checkpoint_dir, ["order_id"], "order_id", buckets)
+    return _maintain(model.latest_review(reviews), table_root, checkpoint_dir, ["order_id"], "order_id", buckets,
+                     trigger)
 
 
 def valid_item_context(headers: DataFrame, customers: DataFrame, products: DataFrame,
@@ -112,7 +125,7 @@ def valid_item_context(headers: DataFrame, customers: DataFrame, products: DataF
 
 def monthly_category_revenue(spark: SparkSession, source_dir: str, raw_dir: str, table_root: str,
                              checkpoint_dir: str, files_per_batch: int | None = None,
-                             buckets: int = 8) -> None:
+                             buckets: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Maintain revenue and items sold per (month, category) as order items stream in.
 
     Items are de-duplicated on their key, matched to the static valid orders,
@@ -132,12 +145,13 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str, raw_dir: str,
               .groupBy("month", "category_english")
               .agg(F.sum("price").cast("decimal(20,2)").alias("revenue"),
                    F.count(F.lit(1)).alias("items_sold")))
-    _maintain(result, table_root, checkpoint_dir, ["month", "category_english"], "category_english", buckets)
+    return _maintain(result, table_root, checkpoint_dir, ["month", "category_english"], "category_english",
+                     buckets, trigger)
 
 
 def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: DataFrame, table_root: str,
                            checkpoint_dir: str, files_per_batch: int | None = None,
-                           buckets: int = 8) -> None:
+                           buckets: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Maintain delivered and late orders per delivery day and customer state as
     order headers stream in; each order counts once however often it arrives."""
     headers = read_stream(spark, source_dir, "order_headers", files_per_batch)
@@ -152,7 +166,8 @@ def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: Data
               .groupBy("delivery_date", "state")
               .agg(F.count(F.lit(1)).alias("delivered_orders"),
                    F.count_if("late").alias("late_orders")))
-    _maintain(result, table_root, checkpoint_dir, ["delivery_date", "state"], "delivery_date", buckets)
+    return _maintain(result, table_root, checkpoint_dir, ["delivery_date", "state"], "delivery_date", buckets,
+                     trigger)
 
 
 def read_maintained(spark: SparkSession, table_root: str, columns: Sequence[str]) -> DataFrame:

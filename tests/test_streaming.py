@@ -100,3 +100,17 @@ def test_streamed_monthly_category_revenue_matches_batch(spark, scratch):
     batch = sorted(tuple(r) for r in reports.monthly_category_revenue_rows(wh.fact, wh.dim_product).collect())
     assert got == batch
     assert got[0] == (dt.date(2017, 1, 1), "b", Decimal("10.00"), 1)
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, scratch):
+    rows = _items()
+    src = f"{scratch}/src"
+    _feed(spark, src, "order_items", [rows, rows[:2]])
+    query = jobs.ingest_order_items(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ck",
+                                    trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert jobs.read_ingested(spark, f"{scratch}/out").count() == len({(r[0], r[1]) for r in rows})
