@@ -19,34 +19,45 @@ from mercato.sources.schemas import RAW_KEYS, RAW_TABLES
 # Warehouse model -----------------------------------------------------------
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer dimension: one row per customer record with person id, city and state.
+
+    A NULL person id fails the job."""
     return Warehouse(spark, raw_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product dimension with the English category (else source name, else 'unknown')
+    and four measurements."""
     return Warehouse(spark, raw_dir).dim_product
 
 
 def dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seller dimension: one row per seller with city and state as stored."""
     return Warehouse(spark, raw_dir).dim_seller
 
 
 def order_payment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One payment total per order over its distinct payment rows."""
     return model.order_payment_totals(read_raw(spark, raw_dir, "order_payments"))
 
 
 def latest_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's newest review (NULL dates newest; ties by answer time, id, score)."""
     return model.latest_review(read_raw(spark, raw_dir, "order_reviews"))
 
 
 def delivery_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's delivery date, estimated date and three-valued late flag."""
     return model.delivery_flags(read_raw(spark, raw_dir, "order_headers"))
 
 
 def fact_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The item-grain sales fact built from the raw extracts."""
     return Warehouse(spark, raw_dir).fact
 
 
 def surrogate_key_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gap-free 64-bit keys for fact rows and their customer, product and seller rows."""
     wh = Warehouse(spark, raw_dir)
     return model.surrogate_keys(wh.fact, wh.dim_customer, wh.dim_product, wh.dim_seller)
 
@@ -54,108 +65,131 @@ def surrogate_key_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Reports ---------------------------------------------------------------------
 
 def monthly_revenue_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue of valid orders with previous month, growth and 3-month average."""
     return reports.monthly_revenue_trend(Warehouse(spark, raw_dir).valid_fact)
 
 
 def top_products_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products in the top three revenue levels of each category, ties kept."""
     wh = Warehouse(spark, raw_dir)
     return reports.top_products_by_category(wh.valid_fact, wh.dim_product)
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each first-purchase-month cohort of persons active N months later."""
     wh = Warehouse(spark, raw_dir)
     return reports.cohort_retention(wh.valid_fact, wh.customer_lookup)
 
 
 def rfm_segmentation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quartile scores per person and their total."""
     wh = Warehouse(spark, raw_dir)
     return reports.rfm_segmentation(wh.fact, wh.customer_lookup)
 
 
 def rfm_score_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Persons per RFM total, their share and mean monetary value."""
     return reports.rfm_score_distribution(rfm_segmentation(spark, raw_dir))
 
 
 def delivered_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items sold and revenue per category for delivered orders."""
     wh = Warehouse(spark, raw_dir)
     return reports.delivered_category_revenue(wh.fact_where(F.col("order_status") == "delivered"), wh.dim_product)
 
 
 def cumulative_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue with running total and percent of the grand total."""
     return reports.cumulative_monthly_revenue(Warehouse(spark, raw_dir).valid_fact)
 
 
 def category_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per category over valid orders and its percent of the total."""
     wh = Warehouse(spark, raw_dir)
     return reports.category_revenue_share(wh.valid_fact, wh.dim_product)
 
 
 def late_delivery_by_state(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
+    """Late rate and mean days against the estimate per customer state, per item."""
     wh = Warehouse(spark, raw_dir)
     return reports.late_delivery_by_state(wh.fact, wh.customer_lookup, min_items)
 
 
 def late_delivery_by_state_per_order(spark: SparkSession, raw_dir: str, min_orders: int = 30) -> DataFrame:
+    """Late rate and mean days against the estimate per customer state, per order."""
     wh = Warehouse(spark, raw_dir)
     return reports.late_delivery_by_state_per_order(wh.fact, wh.customer_lookup, min_orders)
 
 
 def monthly_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue and items sold per month and category over valid orders."""
     wh = Warehouse(spark, raw_dir)
     return reports.monthly_category_revenue(wh.valid_fact, wh.dim_product)
 
 
 def monthly_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month-over-month revenue growth of each category."""
     wh = Warehouse(spark, raw_dir)
     return reports.monthly_category_growth(reports.monthly_category_revenue_rows(wh.valid_fact, wh.dim_product))
 
 
 def seller_late_delivery_rate(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
+    """Late rate and mean days against the estimate per seller, per item."""
     return reports.seller_late_delivery_rate(Warehouse(spark, raw_dir).fact, min_items)
 
 
 def category_late_delivery_rate(spark: SparkSession, raw_dir: str, min_items: int = 30) -> DataFrame:
+    """Late rate per product category, per item."""
     wh = Warehouse(spark, raw_dir)
     return reports.category_late_delivery_rate(wh.fact, wh.dim_product, min_items)
 
 
 def review_score_by_delivery_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean review score of late, on-time and undelivered orders."""
     return reports.review_score_by_delivery_outcome(Warehouse(spark, raw_dir).fact)
 
 
 def revenue_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items sold and revenue of valid orders per ISO weekday."""
     wh = Warehouse(spark, raw_dir)
     return reports.revenue_by_weekday(wh.valid_fact, wh.dim_date)
 
 
 def quarterly_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue of valid orders per quarter and customer state."""
     wh = Warehouse(spark, raw_dir)
     return reports.quarterly_state_revenue(wh.valid_fact, wh.customer_lookup)
 
 
 def customer_lifetime_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per person: first and last purchase, orders, items, spend and freight."""
     wh = Warehouse(spark, raw_dir)
     return reports.customer_lifetime_summary(wh.valid_fact, wh.customer_lookup)
 
 
 def seller_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each seller's revenue over valid orders and its percent of the total."""
     return reports.seller_revenue_share(Warehouse(spark, raw_dir).valid_fact)
 
 
 def freight_share_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight as a percent of item price per customer state."""
     wh = Warehouse(spark, raw_dir)
     return reports.freight_share_by_state(wh.valid_fact, wh.customer_lookup)
 
 
 def seller_monthly_top3(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers in the top three revenue levels of each month, ties kept."""
     return reports.seller_monthly_top3(Warehouse(spark, raw_dir).valid_fact)
 
 
 def monthly_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month: orders, paid orders, payments (each order once) and item revenue."""
     return reports.monthly_order_payments(Warehouse(spark, raw_dir).valid_fact)
 
 
 def category_review_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean review score of orders containing each category, each order once per category."""
     wh = Warehouse(spark, raw_dir)
     return reports.category_review_scores(wh.fact, wh.dim_product)
 
@@ -169,21 +203,25 @@ def delivery_time_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_status_monthly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders per purchase month and status with each status's share of the month."""
     op = raw_reports.order_status_monthly_counts
     return op(read_raw(spark, raw_dir, "order_headers"))
 
 
 def payment_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments, orders and value per payment type and installment count."""
     op = raw_reports.payment_type_mix
     return op(read_raw(spark, raw_dir, "order_payments"))
 
 
 def payment_item_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose payments differ from their items' price plus freight."""
     op = raw_reports.payment_item_reconciliation
     return op(read_raw(spark, raw_dir, "order_items"), read_raw(spark, raw_dir, "order_payments"))
 
 
 def category_translation_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Source categories without a usable English name, with products and items affected."""
     op = raw_reports.category_translation_gaps
     return op(read_raw(spark, raw_dir, "products"), read_raw(spark, raw_dir, "category_translation"),
               read_raw(spark, raw_dir, "order_items"))
@@ -192,56 +230,68 @@ def category_translation_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Quality -------------------------------------------------------------------------
 
 def check_row_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing row-parity check: items lost between staging and the fact."""
     wh = Warehouse(spark, raw_dir)
     return quality.check_row_parity(wh.raw("order_items"), wh.fact)
 
 
 def check_duplicate_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: surplus fact rows per order item key."""
     return quality.check_duplicate_items(Warehouse(spark, raw_dir).fact)
 
 
 def check_null_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: fact rows with a missing price or freight."""
     return quality.check_null_amounts(Warehouse(spark, raw_dir).fact)
 
 
 def check_negative_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: fact rows with a negative price or freight."""
     return quality.check_negative_amounts(Warehouse(spark, raw_dir).fact)
 
 
 def check_null_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: products without a category."""
     return quality.check_null_category(Warehouse(spark, raw_dir).dim_product)
 
 
 def check_duplicate_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: surplus customer rows per customer id."""
     return quality.check_duplicate_customers(Warehouse(spark, raw_dir).customer_lookup)
 
 
 def check_review_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: review scores outside 1 to 5."""
     return quality.check_review_range(Warehouse(spark, raw_dir).fact)
 
 
 def check_late_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing check: late flags contradicting their dates."""
     return quality.check_late_flag(Warehouse(spark, raw_dir).fact)
 
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every failing warehouse check in one result."""
     wh = Warehouse(spark, raw_dir)
     return quality.quality_report(wh.raw("order_items"), wh.fact, wh.dim_product, wh.customer_lookup)
 
 
 def check_fact_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Key, NOT NULL and reference violations of the built warehouse."""
     wh = Warehouse(spark, raw_dir)
     return quality.check_constraints(quality.warehouse_constraints(
         wh.dim_date, wh.customer_lookup, wh.dim_product, wh.dim_seller, wh.fact))
 
 
 def orphan_item_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged items the fact drops, with the reason."""
     wh = Warehouse(spark, raw_dir)
     return quality.orphan_items(wh.raw("order_items"), wh.raw("order_headers"), wh.raw("customers"),
                                 wh.raw("products"), wh.raw("sellers"))
 
 
 def staging_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Key duplicates and NULL keys in the raw extracts as delivered."""
     tables = {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
     return quality.staging_key_check(tables, RAW_KEYS)
 
@@ -249,25 +299,30 @@ def staging_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Approximate and learned reports -------------------------------------------------
 
 def approx_monthly_distinct_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct buying persons per month (within 5%)."""
     wh = Warehouse(spark, raw_dir)
     return approx.approx_monthly_distinct_buyers(wh.valid_fact, wh.customer_lookup)
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days late per customer state."""
     wh = Warehouse(spark, raw_dir)
     return approx.approx_delivery_delay_quantiles(wh.fact, wh.customer_lookup)
 
 
 def approx_top_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of all distinct item rows, with their counts."""
     return approx.approx_top_sellers(read_raw(spark, raw_dir, "order_items"))
 
 
 def rfm_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Persons grouped by k-means over recency, frequency and monetary value."""
     wh = Warehouse(spark, raw_dir)
     return segments.rfm_kmeans_segments(wh.fact, wh.customer_lookup)
 
 
 def late_delivery_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Modelled probability that each undelivered order arrives late."""
     wh = Warehouse(spark, raw_dir)
     return risk.late_delivery_risk(wh.fact, wh.customer_lookup, wh.dim_seller)
 
