@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.plans.store import StoreError, VersionedTable, list_names
 
@@ -26,31 +27,41 @@ def _bucket_of(col: str, buckets: int):
 
 
 def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_by: str,
-           buckets: int = 64) -> dict:
+           buckets: int = 64) -> dict | None:
     """Merge `batch` into `table` keyed by `key`: present keys take the batch's
-    values, new keys are inserted, no row is deleted. NULL key parts match NULL."""
+    values, new keys are inserted, no row is deleted. NULL key parts match NULL.
+
+    The batch is evaluated once: it is written, bucketed, to its own folder, and
+    the key check, the touched buckets (read from the folder names) and the merge
+    all work from those files. An empty batch commits nothing and returns None.
+    """
     spark = table.spark
     key = list(key)
-    dup = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise StoreError(f"batch holds key {tuple(dup[0])[:-1]} more than once")
     current = table.latest()
     if current is not None:
         buckets = int(current["meta"]["buckets"])
         if current["meta"]["bucket_by"] != bucket_by:
             raise StoreError(f"{table.root} is bucketed by {current['meta']['bucket_by']}")
     cols = batch.columns
-    incoming = batch.withColumn(_BUCKET, _bucket_of(bucket_by, buckets))
+    incoming_path = f"{table.root}/_incoming/{table.new_data_path().rsplit('/', 1)[-1]}"
+    (batch.withColumn(_BUCKET, _bucket_of(bucket_by, buckets))
+     .write.mode("error").partitionBy(_BUCKET).parquet(incoming_path))
+    touched = sorted(int(n.split("=", 1)[1]) for n in list_names(spark, incoming_path) if n.startswith(f"{_BUCKET}="))
+    if not touched:
+        return None
+    with_bucket = T.StructType([*batch.schema.fields, T.StructField(_BUCKET, T.IntegerType())])
+    incoming = spark.read.schema(with_bucket).parquet(incoming_path)
+    dup = incoming.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise StoreError(f"batch holds key {tuple(dup[0])[:-1]} more than once")
     old_map: dict[str, str] = dict(current["meta"]["bucket_paths"]) if current else {}
-    touched = sorted(int(r[0]) for r in incoming.select(_BUCKET).distinct().collect())
     old_paths = [old_map[str(b)] for b in touched if str(b) in old_map]
     if old_paths:
         old = (spark.read.schema(batch.schema).parquet(*old_paths)
                .withColumn(_BUCKET, _bucket_of(bucket_by, buckets)))
         keys = incoming.select(*[F.col(k).alias(f"__k_{k}") for k in key])
         match = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key]
-        kept = old.join(keys, match, "left_anti")
-        merged = kept.unionByName(incoming)
+        merged = old.join(keys, match, "left_anti").unionByName(incoming)
     else:
         merged = incoming
     path = table.new_data_path()

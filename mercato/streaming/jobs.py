@@ -17,7 +17,6 @@ lives on disk and is spread over the shuffle partitions.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +75,11 @@ def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def _upserting(table: VersionedTable, key: Sequence[str], bucket_by: str, buckets: int):
-    """foreachBatch body: write the micro-batch's changed groups once to their own
-    folder, then upsert them. Reading the written rows (rather than re-running the
-    batch plan for each action of the upsert) keeps stateful operators from being
-    executed more than once per batch."""
+    """foreachBatch body: upsert the micro-batch's changed groups. The upsert writes
+    the batch once and works from those files, so stateful operators run once per
+    batch."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table.root}/_incoming/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("error").parquet(path)
-        rows = batch.sparkSession.read.schema(batch.schema).parquet(path)
-        if not rows.isEmpty():
-            upsert(table, rows, key, bucket_by, buckets)
+        upsert(table, batch, key, bucket_by, buckets)
     return apply
 
 
