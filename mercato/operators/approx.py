@@ -22,8 +22,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_monthly_distinct_buyers(fact: DataFrame, customers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct persons with a valid row per month."""
-    record_months = valid_rows(fact).select("customer_id", month_start("date_key").alias("month")).distinct()
-    rows = record_months.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    rows = (valid_rows(fact).select("customer_id", month_start("date_key").alias("month"))
+            .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
     return (rows.groupBy("month")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("long").alias("approx_buyers"))
             .orderBy(F.asc_nulls_last("month")))

@@ -113,11 +113,9 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     de-duplicated with a partial aggregate first, so the window
     that finds each person's first month sees at most one row per active month.
     """
-    record_months = (valid_rows(fact)
-                     .select("customer_id", month_start("date_key").alias("month")).distinct())
-    person_months = (_person_rows(record_months, customers)
+    person_months = (_person_rows(valid_rows(fact).select("customer_id", "date_key"), customers)
                      .where(F.col("customer_unique_id").isNotNull())
-                     .select("customer_unique_id", "month")
+                     .select("customer_unique_id", month_start("date_key").alias("month"))
                      .distinct())
     with_cohort = person_months.withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
@@ -125,9 +123,11 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
               .withColumn("month_offset", (month_index(F.col("month")) - month_index(F.col("cohort_month"))).cast("int"))
               .groupBy("cohort_month", "month_offset")
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    sizes = (active.where(F.col("month_offset") == 0)
-             .select("cohort_month", F.col("active_customers").alias("cohort_customers")))
-    return (active.join(sizes, "cohort_month")
+    # every cohort member is active at offset 0, so that row holds the cohort size;
+    # the window sees one row per (cohort, offset)
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_customers", size)
             .withColumn("retention_pct", exact_round(F.lit(100) * F.col("active_customers"),
                                                      F.col("cohort_customers"), 1))
             .select("cohort_month", "month_offset", "active_customers", "cohort_customers", "retention_pct")
@@ -141,10 +141,12 @@ def rfm_values(fact: DataFrame, customers: DataFrame) -> DataFrame:
     # reduce items to orders before attaching the person, then roll orders up per person
     orders = (valid_rows(fact).groupBy("order_id", "customer_id")
               .agg(F.max("date_key").alias("d"), F.sum("price").alias("p")))
+    # an order has one customer record, so its row is unique here and a count of
+    # rows per person is the number of distinct orders
     per_person = (_person_rows(orders, customers)
                   .groupBy("customer_unique_id")
                   .agg(F.max("d").alias("__last"),
-                       F.count_distinct("order_id").alias("frequency"),
+                       F.count(F.lit(1)).alias("frequency"),
                        _money(F.sum("p")).alias("monetary")))
     return (per_person.crossJoin(F.broadcast(anchor))
             .select("customer_unique_id",
