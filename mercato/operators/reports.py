@@ -479,3 +479,34 @@ def basket_size_mix(fact: DataFrame) -> DataFrame:
             .select("items", "sellers", "orders", "revenue", "delivered_orders",
                     exact_round(F.lit(100) * F.col("__late"), F.col("delivered_orders"), 1).alias("pct_late"))
             .orderBy("items", "sellers"))
+
+
+def repeat_purchase_gaps(fact: DataFrame, customers: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per first-purchase-month cohort over valid rows: persons, persons who bought on
+    at least two different days, the gaps between a person's consecutive purchase
+    days, their mean length in days and the percent of gaps of at most `within_days`.
+
+    Purchase days are de-duplicated per person first (a partial aggregate), so the
+    window per person holds at most one row per calendar day however many orders a
+    person places.
+    """
+    days = (_person_rows(valid_rows(fact).where(F.col("date_key").isNotNull()).select("customer_id", "date_key"),
+                         customers)
+            .where(F.col("customer_unique_id").isNotNull())
+            .select("customer_unique_id", "date_key").distinct())
+    by_day = Window.partitionBy("customer_unique_id").orderBy("date_key")
+    per_person = Window.partitionBy("customer_unique_id")
+    gaps = (days
+            .withColumn("gap", F.datediff("date_key", F.lag("date_key").over(by_day)))
+            .withColumn("nth", F.row_number().over(by_day))
+            .withColumn("cohort_month", month_start(F.min("date_key").over(per_person))))
+    return (gaps.groupBy("cohort_month")
+            .agg(F.count_if(F.col("nth") == 1).alias("persons"),
+                 F.count_if(F.col("nth") == 2).alias("repeat_persons"),
+                 F.count("gap").alias("gaps"),
+                 F.sum("gap").alias("__s"),
+                 F.count_if(F.col("gap") <= within_days).alias("__w"))
+            .select("cohort_month", "persons", "repeat_persons", "gaps",
+                    exact_round(F.col("__s"), F.col("gaps"), 2).alias("avg_gap_days"),
+                    exact_round(F.lit(100) * F.col("__w"), F.col("gaps"), 1).alias("pct_gaps_within_90_days"))
+            .orderBy("cohort_month"))

@@ -279,3 +279,19 @@ SELECT CAST(items AS BIGINT) AS items, CAST(sellers AS BIGINT) AS sellers, COUNT
        {_r('100 * COUNT_IF(is_late)', 'COUNT(is_late)', 1)} AS pct_late
 FROM o GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH {_W},
+d AS (SELECT DISTINCT c.customer_unique_id AS person, v.date_key
+      FROM valid v JOIN dim_customer c USING (customer_id)
+      WHERE v.date_key IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+g AS (SELECT person, date_key,
+             date_diff('day', lag(date_key) OVER (PARTITION BY person ORDER BY date_key), date_key) AS gap,
+             row_number() OVER (PARTITION BY person ORDER BY date_key) AS nth,
+             CAST(date_trunc('month', min(date_key) OVER (PARTITION BY person)) AS DATE) AS cohort_month
+      FROM d)
+SELECT cohort_month, COUNT_IF(nth = 1) AS persons, COUNT_IF(nth = 2) AS repeat_persons, COUNT(gap) AS gaps,
+       {_r('SUM(gap)', 'COUNT(gap)', 2)} AS avg_gap_days,
+       {_r('100 * COUNT_IF(gap <= 90)', 'COUNT(gap)', 1)} AS pct_gaps_within_90_days
+FROM g GROUP BY 1 ORDER BY 1
+"""

@@ -353,3 +353,9 @@ def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hours from review creation to answer per review month and score."""
     return raw_reports.review_response_time(read_raw(spark, raw_dir, "order_reviews"))
+
+
+def repeat_purchase_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gaps between persons' consecutive purchase days, per first-purchase-month cohort."""
+    wh = Warehouse(spark, raw_dir)
+    return reports.repeat_purchase_gaps(wh.valid_fact, wh.customer_lookup)

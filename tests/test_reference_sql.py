@@ -71,6 +71,7 @@ CASES = {
     "state_route_delivery": (jobs.state_route_delivery, reports_sql.STATE_ROUTE_DELIVERY_SQL),
     "basket_size_mix": (jobs.basket_size_mix, reports_sql.BASKET_SIZE_MIX_SQL),
     "review_response_time": (jobs.review_response_time, raw_reports_sql.REVIEW_RESPONSE_TIME_SQL),
+    "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, reports_sql.REPEAT_PURCHASE_GAPS_SQL),
 }
 
 # Needs a NULL-free person id; the odd tables hold one, which must fail the build.
@@ -90,7 +91,8 @@ ODD = ["fact_order_items", "monthly_revenue_trend", "top_products_by_category",
        "quality_report", "check_fact_constraints", "orphan_item_report", "staging_key_check",
        "latest_review", "order_payment_totals", "category_translation_gaps", "customer_lifetime_summary",
        "freight_share_by_state", "delivery_time_by_state", "order_status_monthly_counts",
-       "state_route_delivery", "basket_size_mix", "review_response_time"]
+       "state_route_delivery", "basket_size_mix", "review_response_time",
+       "repeat_purchase_gaps"]
 
 
 @pytest.mark.parametrize("name", ODD)
