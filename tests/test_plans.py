@@ -66,7 +66,8 @@ def single_partition_inputs(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("name", ["customer_lifetime_summary", "cohort_retention", "fact_order_items",
                                   "quarterly_state_revenue", "seller_revenue_share", "freight_share_by_state",
-                                  "category_review_scores", "payment_item_reconciliation"])
+                                  "category_review_scores", "payment_item_reconciliation", "repeat_purchase_gaps",
+                                  "state_route_delivery", "basket_size_mix"])
 def test_single_partition_only_gathers_partial_aggregates(spark, name):
     """A global total may gather one partial row per task; nothing else is funnelled."""
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
