@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.checkpoints import reliable_checkpoint
+
 _PID = "__rank_pid"
 _POS = "__rank_pos"
 
@@ -42,7 +44,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
               # monotonically_increasing_id() = (partition << 33) + position in partition
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    stored = ranked.checkpoint(eager=True)
+    stored = reliable_checkpoint(ranked)
     counts = stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("__off"))

@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.functions.concurrency import run_all
 from mercato.functions.ranking import global_row_number
 
+
 DEFAULT_CALENDAR_START = "2016-01-01"
 DEFAULT_CALENDAR_END = "2018-12-31"
 
@@ -162,9 +164,8 @@ def missing_keys(df: DataFrame, key: str, parent: DataFrame, parent_key: str | N
     """
     pk = parent_key or key
     parent_keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
-    missing = (df.where(F.col(key).isNotNull()).select(key).distinct()
-               .join(parent_keys, key, "left_anti")
-               .checkpoint(eager=True))
+    missing = reliable_checkpoint(df.where(F.col(key).isNotNull()).select(key).distinct()
+                                  .join(parent_keys, key, "left_anti"))
     return missing, missing.count()
 
 

@@ -21,10 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.functions.columns import EXCLUDED_STATUSES, cents, is_valid_status, month_index, month_start
 from mercato.functions.numeric import exact_round
 from mercato.functions.ranking import global_ntile
 
+
 MONEY = "decimal(20,2)"
 
 
@@ -162,7 +164,7 @@ def rfm_segmentation(fact: DataFrame, customers: DataFrame, buckets: int = 4) ->
     by person id), computed with a distributed row number rather than a
     single-partition window.
     """
-    values = rfm_values(fact, customers).checkpoint(eager=True)
+    values = reliable_checkpoint(rfm_values(fact, customers))
     pid = F.asc_nulls_last("customer_unique_id")
     orders = [
         ("recency_score", [F.desc_nulls_first("recency_days"), pid]),

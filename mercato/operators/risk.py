@@ -17,8 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.functions.columns import EXCLUDED_STATUSES
 
+
 NUMERIC = ("lead_days", "items", "sellers", "log_price", "log_freight", "freight_ratio", "purchase_month",
            "purchase_weekday", "same_state")
 CATEGORICAL = ("state", "seller_state")
@@ -89,7 +91,7 @@ def late_delivery_risk(fact: DataFrame, customers: DataFrame, sellers_dim: DataF
     Output: order_id, order_status, purchase date, estimated delivery date and
     late_risk, the modelled probability of arriving after the estimate.
     """
-    features = order_features(fact, customers, sellers_dim).checkpoint(eager=True)
+    features = reliable_checkpoint(order_features(fact, customers, sellers_dim))
     model = train_late_risk(features)
     pending = features.where(F.col("delivered_date").isNull() & F.col("order_status").isNotNull()
                              & ~F.col("order_status").isin(*EXCLUDED_STATUSES))
@@ -102,7 +104,7 @@ def held_out_auc(fact: DataFrame, customers: DataFrame, sellers_dim: DataFrame,
                  split_date: str) -> tuple[float, int, int]:
     """Train on orders purchased before `split_date`, measure the area under the ROC
     curve on delivered orders purchased from it on. Returns (auc, train rows, test rows)."""
-    features = order_features(fact, customers, sellers_dim).where(F.col("label").isNotNull()).checkpoint(eager=True)
+    features = reliable_checkpoint(order_features(fact, customers, sellers_dim).where(F.col("label").isNotNull()))
     cut = F.lit(split_date).cast("date")
     train = features.where(F.col("date_key") < cut)
     test = features.where(F.col("date_key") >= cut)
