@@ -449,15 +449,20 @@ def state_route_delivery(fact: DataFrame, sellers_dim: DataFrame, customers: Dat
     """Late-delivery rate and mean days against the estimate per route (seller state to
     customer state), counted per delivered item, for routes with enough items.
 
-    Rows are first reduced per (seller, customer record) pair, then the two states are
-    attached, so each join reads one row per pair rather than per item.
+    Rows are reduced per (seller, customer record) before the customer's state is
+    attached, and per (seller, customer state) before the seller's state is, so the
+    seller join (where a dominant seller would skew) reads one row per seller and
+    state rather than per item.
     """
     per_pair = (fact.where(F.col("is_late").isNotNull())
                 .groupBy("seller_id", "customer_id")
                 .agg(*[c.alias(n) for n, c in _late_aggs().items()]))
-    routes = (per_pair
+    per_seller_state = (per_pair
+                        .join(customers.select("customer_id", F.col("state").alias("customer_state")), "customer_id")
+                        .groupBy("seller_id", "customer_state")
+                        .agg(*[c.alias(n) for n, c in _late_rollup().items()]))
+    routes = (per_seller_state
               .join(sellers_dim.select("seller_id", F.col("state").alias("seller_state")), "seller_id")
-              .join(customers.select("customer_id", F.col("state").alias("customer_state")), "customer_id")
               .groupBy("seller_state", "customer_state")
               .agg(*[c.alias(n) for n, c in _late_rollup().items()]))
     return (routes.where(F.col("n") >= min_items)
