@@ -108,31 +108,45 @@ def _person_rows(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return fact.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
 
 
+def _cohort_table(entity_months: DataFrame, entity: str) -> DataFrame:
+    """(cohort_month, month_offset, active, cohort size, retention %) from distinct
+    (entity, month) rows; the window per entity holds at most one row per month."""
+    with_cohort = entity_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(entity)))
+    active = (with_cohort.where(F.col("cohort_month").isNotNull())
+              .withColumn("month_offset", (month_index(F.col("month")) - month_index(F.col("cohort_month"))).cast("int"))
+              .groupBy("cohort_month", "month_offset")
+              .agg(F.count(F.lit(1)).alias("active")))
+    # every cohort member is active at offset 0, so that row holds the cohort size;
+    # the window sees one row per (cohort, offset)
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("size", size)
+            .withColumn("retention_pct", exact_round(F.lit(100) * F.col("active"), F.col("size"), 1)))
+
+
 def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of each first-purchase-month cohort of persons active N months later.
 
-    Rows without a person id belong to no cohort. Person-months are
-    de-duplicated with a partial aggregate first, so the window
-    that finds each person's first month sees at most one row per active month.
+    Rows without a person id belong to no cohort. Person-months are de-duplicated
+    with a partial aggregate first, so the window that finds each person's first
+    month sees at most one row per active month.
     """
     person_months = (_person_rows(valid_rows(fact).select("customer_id", "date_key"), customers)
                      .where(F.col("customer_unique_id").isNotNull())
                      .select("customer_unique_id", month_start("date_key").alias("month"))
                      .distinct())
-    with_cohort = person_months.withColumn(
-        "cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
-    active = (with_cohort.where(F.col("cohort_month").isNotNull())
-              .withColumn("month_offset", (month_index(F.col("month")) - month_index(F.col("cohort_month"))).cast("int"))
-              .groupBy("cohort_month", "month_offset")
-              .agg(F.count(F.lit(1)).alias("active_customers")))
-    # every cohort member is active at offset 0, so that row holds the cohort size;
-    # the window sees one row per (cohort, offset)
-    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
-        Window.partitionBy("cohort_month"))
-    return (active.withColumn("cohort_customers", size)
-            .withColumn("retention_pct", exact_round(F.lit(100) * F.col("active_customers"),
-                                                     F.col("cohort_customers"), 1))
-            .select("cohort_month", "month_offset", "active_customers", "cohort_customers", "retention_pct")
+    return (_cohort_table(person_months, "customer_unique_id")
+            .select("cohort_month", "month_offset", F.col("active").alias("active_customers"),
+                    F.col("size").alias("cohort_customers"), "retention_pct")
+            .orderBy("cohort_month", F.asc_nulls_last("month_offset")))
+
+
+def seller_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each cohort of sellers (by month of first valid sale) selling again N months later."""
+    seller_months = (valid_rows(fact).where(F.col("seller_id").isNotNull())
+                     .select("seller_id", month_start("date_key").alias("month")).distinct())
+    return (_cohort_table(seller_months, "seller_id")
+            .select("cohort_month", "month_offset", F.col("active").alias("active_sellers"),
+                    F.col("size").alias("cohort_sellers"), "retention_pct")
             .orderBy("cohort_month", F.asc_nulls_last("month_offset")))
 
 

@@ -295,3 +295,18 @@ SELECT cohort_month, COUNT_IF(nth = 1) AS persons, COUNT_IF(nth = 2) AS repeat_p
        {_r('100 * COUNT_IF(gap <= 90)', 'COUNT(gap)', 1)} AS pct_gaps_within_90_days
 FROM g GROUP BY 1 ORDER BY 1
 """
+
+SELLER_COHORT_RETENTION_SQL = f"""
+WITH {_W},
+sm AS (SELECT DISTINCT seller_id, CAST(date_trunc('month', date_key) AS DATE) AS month
+       FROM valid WHERE seller_id IS NOT NULL),
+co AS (SELECT seller_id, MIN(month) AS cohort_month FROM sm GROUP BY 1),
+act AS (SELECT co.cohort_month,
+               CAST((year(sm.month) * 12 + month(sm.month)) - (year(co.cohort_month) * 12 + month(co.cohort_month)) AS INTEGER) AS month_offset,
+               COUNT(*) AS active_sellers
+        FROM sm JOIN co USING (seller_id) WHERE co.cohort_month IS NOT NULL GROUP BY 1, 2),
+sz AS (SELECT cohort_month, COUNT(*) AS cohort_sellers FROM co WHERE cohort_month IS NOT NULL GROUP BY 1)
+SELECT act.cohort_month, act.month_offset, act.active_sellers, sz.cohort_sellers,
+       {_r('100 * act.active_sellers', 'sz.cohort_sellers', 1)} AS retention_pct
+FROM act JOIN sz USING (cohort_month) ORDER BY 1, 2 NULLS LAST
+"""

@@ -359,3 +359,8 @@ def repeat_purchase_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gaps between persons' consecutive purchase days, per first-purchase-month cohort."""
     wh = Warehouse(spark, raw_dir)
     return reports.repeat_purchase_gaps(wh.valid_fact, wh.customer_lookup)
+
+
+def seller_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each first-sale-month cohort of sellers selling again N months later."""
+    return reports.seller_cohort_retention(Warehouse(spark, raw_dir).valid_fact)

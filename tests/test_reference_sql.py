@@ -72,6 +72,7 @@ CASES = {
     "basket_size_mix": (jobs.basket_size_mix, reports_sql.BASKET_SIZE_MIX_SQL),
     "review_response_time": (jobs.review_response_time, raw_reports_sql.REVIEW_RESPONSE_TIME_SQL),
     "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, reports_sql.REPEAT_PURCHASE_GAPS_SQL),
+    "seller_cohort_retention": (jobs.seller_cohort_retention, reports_sql.SELLER_COHORT_RETENTION_SQL),
 }
 
 # Needs a NULL-free person id; the odd tables hold one, which must fail the build.
@@ -92,7 +93,7 @@ ODD = ["fact_order_items", "monthly_revenue_trend", "top_products_by_category",
        "latest_review", "order_payment_totals", "category_translation_gaps", "customer_lifetime_summary",
        "freight_share_by_state", "delivery_time_by_state", "order_status_monthly_counts",
        "state_route_delivery", "basket_size_mix", "review_response_time",
-       "repeat_purchase_gaps"]
+       "repeat_purchase_gaps", "seller_cohort_retention"]
 
 
 @pytest.mark.parametrize("name", ODD)
