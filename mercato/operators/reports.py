@@ -531,3 +531,54 @@ def repeat_purchase_gaps(fact: DataFrame, customers: DataFrame, within_days: int
                     exact_round(F.col("__s"), F.col("gaps"), 2).alias("avg_gap_days"),
                     exact_round(F.lit(100) * F.col("__w"), F.col("gaps"), 1).alias("pct_gaps_within_90_days"))
             .orderBy("cohort_month"))
+
+
+def delivery_promise_accuracy(fact: DataFrame, week: int = 7) -> DataFrame:
+    """Per purchase month, delivered orders (each once) and the percent delivered more
+    than a week early, within a week early or on the day, and late."""
+    days = F.datediff("delivered_date", "estimated_delivery_date")
+    orders = (fact.where(F.col("is_late").isNotNull())
+              .select("order_id", "date_key", days.alias("d"))
+              .dropDuplicates(["order_id"]))
+    grouped = (orders.groupBy(month_start("date_key").alias("month"))
+               .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                    F.count_if(F.col("d") < -week).alias("__early"),
+                    F.count_if(F.col("d").between(-week, 0)).alias("__near"),
+                    F.count_if(F.col("d") > 0).alias("__late")))
+    n = F.col("delivered_orders")
+    return (grouped.select(
+                "month", "delivered_orders",
+                exact_round(F.lit(100) * F.col("__early"), n, 1).alias("pct_early_over_a_week"),
+                exact_round(F.lit(100) * F.col("__near"), n, 1).alias("pct_within_a_week_early"),
+                exact_round(F.lit(100) * F.col("__late"), n, 1).alias("pct_late"))
+            .orderBy(F.asc_nulls_last("month")))
+
+
+# Product weight bands in grams: (label, lower bound included, upper bound excluded).
+WEIGHT_BANDS = (("0-499g", 0, 500), ("500-1999g", 500, 2000), ("2-9.9kg", 2000, 10000), ("10kg+", 10000, None))
+
+
+def _weight_band(weight: Column) -> Column:
+    band = F.when(weight.isNull() | (weight < 0), F.lit("unknown"))
+    for label, low, high in WEIGHT_BANDS:
+        cond = weight >= low if high is None else (weight >= low) & (weight < high)
+        band = band.when(cond, F.lit(label))
+    return band
+
+
+def freight_by_weight_band(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product weight band over valid rows: items, freight total, mean freight per
+    item with a freight value, and freight as a percent of price (2 places)."""
+    per_product = (valid_rows(fact).groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.count("freight_value").alias("nf"),
+                        F.sum("freight_value").alias("f"), F.sum("price").alias("p")))
+    banded = (per_product.join(dim_product.select("product_id", _weight_band(F.col("weight_g")).alias("weight_band")),
+                               "product_id")
+              .groupBy("weight_band")
+              .agg(F.sum("n").cast("long").alias("items"), F.sum("nf").alias("__nf"),
+                   _money(F.sum("f")).alias("freight_total"), _money(F.sum("p")).alias("__p")))
+    return (banded.select(
+                "weight_band", "items", "freight_total",
+                exact_round(cents(F.col("freight_total")), F.col("__nf") * F.lit(100), 2).alias("avg_freight_per_item"),
+                exact_round(F.lit(100) * cents(F.col("freight_total")), cents(F.col("__p")), 2).alias("freight_pct"))
+            .orderBy("weight_band"))

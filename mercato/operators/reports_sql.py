@@ -310,3 +310,32 @@ SELECT act.cohort_month, act.month_offset, act.active_sellers, sz.cohort_sellers
        {_r('100 * act.active_sellers', 'sz.cohort_sellers', 1)} AS retention_pct
 FROM act JOIN sz USING (cohort_month) ORDER BY 1, 2 NULLS LAST
 """
+
+DELIVERY_PROMISE_ACCURACY_SQL = f"""
+WITH {_W},
+o AS (SELECT DISTINCT order_id, date_key, date_diff('day', estimated_delivery_date, delivered_date) AS d
+      FROM fact WHERE is_late IS NOT NULL)
+SELECT CAST(date_trunc('month', date_key) AS DATE) AS month, COUNT(*) AS delivered_orders,
+       {_r('100 * COUNT_IF(d < -7)', 'COUNT(*)', 1)} AS pct_early_over_a_week,
+       {_r('100 * COUNT_IF(d BETWEEN -7 AND 0)', 'COUNT(*)', 1)} AS pct_within_a_week_early,
+       {_r('100 * COUNT_IF(d > 0)', 'COUNT(*)', 1)} AS pct_late
+FROM o GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+FREIGHT_BY_WEIGHT_BAND_SQL = f"""
+WITH {_W},
+b AS (SELECT v.freight_value, v.price,
+             CASE WHEN p.weight_g IS NULL OR p.weight_g < 0 THEN 'unknown'
+                  WHEN p.weight_g < 500 THEN '0-499g'
+                  WHEN p.weight_g < 2000 THEN '500-1999g'
+                  WHEN p.weight_g < 10000 THEN '2-9.9kg'
+                  ELSE '10kg+' END AS weight_band
+      FROM valid v JOIN dim_product p USING (product_id)),
+g AS (SELECT weight_band, COUNT(*) AS items, COUNT(freight_value) AS nf,
+             CAST(SUM(freight_value) AS DECIMAL(20,2)) AS freight_total, CAST(SUM(price) AS DECIMAL(20,2)) AS p
+      FROM b GROUP BY 1)
+SELECT weight_band, items, freight_total,
+       {_r(_c('freight_total'), 'nf * 100', 2)} AS avg_freight_per_item,
+       {_r(f"100 * {_c('freight_total')}", _c('p'), 2)} AS freight_pct
+FROM g ORDER BY 1
+"""

@@ -364,3 +364,14 @@ def repeat_purchase_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of each first-sale-month cohort of sellers selling again N months later."""
     return reports.seller_cohort_retention(Warehouse(spark, raw_dir).valid_fact)
+
+
+def delivery_promise_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per purchase month, how delivered orders compare with their estimate."""
+    return reports.delivery_promise_accuracy(Warehouse(spark, raw_dir).fact)
+
+
+def freight_by_weight_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight per item and as a percent of price per product weight band."""
+    wh = Warehouse(spark, raw_dir)
+    return reports.freight_by_weight_band(wh.valid_fact, wh.dim_product)

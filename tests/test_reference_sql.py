@@ -73,6 +73,8 @@ CASES = {
     "review_response_time": (jobs.review_response_time, raw_reports_sql.REVIEW_RESPONSE_TIME_SQL),
     "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, reports_sql.REPEAT_PURCHASE_GAPS_SQL),
     "seller_cohort_retention": (jobs.seller_cohort_retention, reports_sql.SELLER_COHORT_RETENTION_SQL),
+    "delivery_promise_accuracy": (jobs.delivery_promise_accuracy, reports_sql.DELIVERY_PROMISE_ACCURACY_SQL),
+    "freight_by_weight_band": (jobs.freight_by_weight_band, reports_sql.FREIGHT_BY_WEIGHT_BAND_SQL),
 }
 
 # Needs a NULL-free person id; the odd tables hold one, which must fail the build.
@@ -93,7 +95,8 @@ ODD = ["fact_order_items", "monthly_revenue_trend", "top_products_by_category",
        "latest_review", "order_payment_totals", "category_translation_gaps", "customer_lifetime_summary",
        "freight_share_by_state", "delivery_time_by_state", "order_status_monthly_counts",
        "state_route_delivery", "basket_size_mix", "review_response_time",
-       "repeat_purchase_gaps", "seller_cohort_retention"]
+       "repeat_purchase_gaps", "seller_cohort_retention", "delivery_promise_accuracy",
+       "freight_by_weight_band"]
 
 
 @pytest.mark.parametrize("name", ODD)
