@@ -50,12 +50,12 @@ def approx_top_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least `min_share` of all distinct item rows, with their counts.
 
     Counts come from a partial aggregate per seller, so they are exact (the bound
-    allows any estimate within 0.5% of all rows); the total is a one-row aggregate
-    attached by a broadcast cross join.
+    allows any estimate within 0.5% of all rows); the total is their sum, a one-row
+    aggregate attached by a broadcast cross join.
     """
-    distinct_items = items.dropDuplicates(["order_id", "order_item_id"])
-    per_seller = distinct_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_items"))
-    total = distinct_items.agg(F.count(F.lit(1)).alias("__n"))
+    per_seller = (items.dropDuplicates(["order_id", "order_item_id"])
+                  .groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_items")))
+    total = per_seller.agg(F.sum("approx_items").alias("__n"))
     return (per_seller.crossJoin(F.broadcast(total))
             .where(F.col("approx_items") >= F.lit(min_share) * F.col("__n"))
             .select("seller_id", "approx_items")
