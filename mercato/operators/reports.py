@@ -582,3 +582,24 @@ def freight_by_weight_band(fact: DataFrame, dim_product: DataFrame) -> DataFrame
                 exact_round(cents(F.col("freight_total")), F.col("__nf") * F.lit(100), 2).alias("avg_freight_per_item"),
                 exact_round(F.lit(100) * cents(F.col("freight_total")), cents(F.col("__p")), 2).alias("freight_pct"))
             .orderBy("weight_band"))
+
+
+def seller_rating_trend(fact: DataFrame) -> DataFrame:
+    """Per seller and purchase month over valid orders with a review score: reviewed
+    orders (each order once per seller), the mean score (2 places) and the seller's
+    previous reviewed month's mean.
+
+    Orders are reduced per (seller, month, order) first; the window per seller then
+    holds one row per month with reviews.
+    """
+    orders = (valid_rows(fact).where(F.col("review_score").isNotNull())
+              .select("seller_id", month_start("date_key").alias("month"), "order_id", "review_score")
+              .distinct())
+    monthly = (orders.groupBy("seller_id", "month")
+               .agg(F.count(F.lit(1)).alias("reviewed_orders"), F.sum("review_score").alias("__s")))
+    mean = exact_round(F.col("__s"), F.col("reviewed_orders"), 2)
+    by_month = Window.partitionBy("seller_id").orderBy(F.asc_nulls_last("month"))
+    return (monthly.withColumn("avg_review_score", mean)
+            .withColumn("prev_avg_review_score", F.lag("avg_review_score").over(by_month))
+            .select("seller_id", "month", "reviewed_orders", "avg_review_score", "prev_avg_review_score")
+            .orderBy("seller_id", F.asc_nulls_last("month")))

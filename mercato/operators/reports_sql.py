@@ -339,3 +339,15 @@ SELECT weight_band, items, freight_total,
        {_r(f"100 * {_c('freight_total')}", _c('p'), 2)} AS freight_pct
 FROM g ORDER BY 1
 """
+
+SELLER_RATING_TREND_SQL = f"""
+WITH {_W},
+o AS (SELECT DISTINCT seller_id, CAST(date_trunc('month', date_key) AS DATE) AS month, order_id, review_score
+      FROM valid WHERE review_score IS NOT NULL),
+m AS (SELECT seller_id, month, COUNT(*) AS reviewed_orders,
+             {_r('SUM(review_score)', 'COUNT(*)', 2)} AS avg_review_score
+      FROM o GROUP BY 1, 2)
+SELECT seller_id, month, reviewed_orders, avg_review_score,
+       lag(avg_review_score) OVER (PARTITION BY seller_id ORDER BY month NULLS LAST) AS prev_avg_review_score
+FROM m
+"""

@@ -375,3 +375,8 @@ def freight_by_weight_band(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Freight per item and as a percent of price per product weight band."""
     wh = Warehouse(spark, raw_dir)
     return reports.freight_by_weight_band(wh.valid_fact, wh.dim_product)
+
+
+def seller_rating_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly mean review score per seller with the previous reviewed month's mean."""
+    return reports.seller_rating_trend(Warehouse(spark, raw_dir).valid_fact)

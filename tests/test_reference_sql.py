@@ -75,6 +75,7 @@ CASES = {
     "seller_cohort_retention": (jobs.seller_cohort_retention, reports_sql.SELLER_COHORT_RETENTION_SQL),
     "delivery_promise_accuracy": (jobs.delivery_promise_accuracy, reports_sql.DELIVERY_PROMISE_ACCURACY_SQL),
     "freight_by_weight_band": (jobs.freight_by_weight_band, reports_sql.FREIGHT_BY_WEIGHT_BAND_SQL),
+    "seller_rating_trend": (jobs.seller_rating_trend, reports_sql.SELLER_RATING_TREND_SQL),
 }
 
 # Needs a NULL-free person id; the odd tables hold one, which must fail the build.
@@ -96,7 +97,7 @@ ODD = ["fact_order_items", "monthly_revenue_trend", "top_products_by_category",
        "freight_share_by_state", "delivery_time_by_state", "order_status_monthly_counts",
        "state_route_delivery", "basket_size_mix", "review_response_time",
        "repeat_purchase_gaps", "seller_cohort_retention", "delivery_promise_accuracy",
-       "freight_by_weight_band"]
+       "freight_by_weight_band", "seller_rating_trend"]
 
 
 @pytest.mark.parametrize("name", ODD)
