@@ -121,3 +121,25 @@ def test_rebuild_publishes_all_or_nothing(spark, scratch):
     with pytest.raises(Exception):
         publish.rebuild_warehouse(nobody.warehouse(spark), root)
     assert len(VersionedTable(spark, root).commits()) == 1
+
+
+def test_generic_layout_partitions_and_sorts(spark, scratch):
+    rows = [(f"c{i % 3}", i, f"k{i}") for i in range(30)]
+    df = spark.createDataFrame(rows, "cat string, n int, k string")
+    stored = layout.write_layout(df, f"{scratch}/t", partition_by=["cat"], sort_by=["n"], lookup_columns=["k"])
+    assert sorted(tuple(r) for r in stored.select("cat", "n", "k").collect()) == sorted(rows)
+    one = stored.where(F.col("cat") == "c1")
+    assert "PartitionFilters: [isnotnull(cat" in _explain(one)
+    assert one.count() == 10
+
+
+def test_published_warehouse_prunes_invalid_statuses(spark, scratch):
+    t = Tiny().product("p1").seller("s1")
+    for i, status in enumerate(["delivered", "canceled", "shipped"]):
+        t.customer(f"c{i}", f"u{i}").order(f"o{i}", f"c{i}", status=status).item(f"o{i}", 1)
+    publish.rebuild_warehouse(t.warehouse(spark), f"{scratch}/wh")
+    pw = publish.PublishedWarehouse(spark, f"{scratch}/wh")
+    plan = _explain(pw.valid_fact)
+    assert "PartitionFilters: [isnotnull(order_status" in plan
+    assert sorted(r.order_status for r in pw.valid_fact.collect()) == ["delivered", "shipped"]
+    assert reports.monthly_revenue_trend(pw.valid_fact).count() == 1
