@@ -38,3 +38,14 @@ def test_refresh_stops_at_the_failing_step(spark, scratch):
     with pytest.raises(RefreshFailed) as err:
         full_refresh(spark, folder, f"{scratch}/again")
     assert err.value.step == "warehouse_rebuild"
+
+
+def test_rebuild_from_the_command_line(spark, scratch):
+    from mercato.plans.publish import PublishedWarehouse
+    assert main(["rebuild", "--raw", data_dir("sf0.001"), "--target", f"{scratch}/wh"]) == 0
+    pw = PublishedWarehouse(spark, f"{scratch}/wh")
+    from mercato.plans import jobs
+    built = jobs.fact_order_items(spark, data_dir("sf0.001"))
+    assert pw.fact.count() == built.count() > 0
+    assert sorted(map(tuple, pw.fact.collect())) == sorted(map(tuple, built.collect()))
+    assert pw.dim_date.count() == 1096
