@@ -9,14 +9,16 @@ staged inputs by deterministic plans, a rerun produces identical tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import is_valid_status
+from mercato.functions.concurrency import run_all
 from mercato.operators import quality
 from mercato.operators.model import FACT_COLUMNS
 from mercato.plans import layout
-from mercato.functions.concurrency import run_all
 from mercato.plans.store import StoreError, VersionedTable, read_group_table
 from mercato.plans.warehouse import Warehouse
 
@@ -57,7 +59,7 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
     writes = {}
     for name, df in _arranged(wh).items():
         path = f"{write_id}/{name}"
-        obs = Observation(f"rows_{name}")
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         writer = _writer(name, df.observe(obs, F.count(F.lit(1)).alias("rows")).write).mode("error")
         writes[name] = (lambda w=writer, p=path: w.parquet(p))
         observed[name] = obs
