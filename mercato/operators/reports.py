@@ -581,7 +581,8 @@ def freight_by_weight_band(fact: DataFrame, dim_product: DataFrame) -> DataFrame
                 "weight_band", "items", "freight_total",
                 exact_round(cents(F.col("freight_total")), F.col("__nf") * F.lit(100), 2).alias("avg_freight_per_item"),
                 exact_round(F.lit(100) * cents(F.col("freight_total")), cents(F.col("__p")), 2).alias("freight_pct"))
-            .orderBy("weight_band"))
+            .orderBy(F.array_position(F.array(*[F.lit(b[0]) for b in WEIGHT_BANDS], F.lit("unknown")),
+                                      F.col("weight_band"))))
 
 
 def seller_rating_trend(fact: DataFrame) -> DataFrame:
