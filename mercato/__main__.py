@@ -36,6 +36,7 @@ def _emit(df, out: str | None, rows: int) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="mercato", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)

@@ -71,31 +71,37 @@ def check_row_parity(items: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def check_duplicate_items(fact: DataFrame) -> DataFrame:
+    """Surplus fact rows per (order_id, order_item_id), a NULL part counting as a value."""
     return _failing(fact.agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct("order_id", "order_item_id"))).alias("check_duplicate_items")),
         ["check_duplicate_items"])
 
 
 def check_null_amounts(fact: DataFrame) -> DataFrame:
+    """Fact rows with a NULL price or freight value."""
     return _failing(fact.agg(F.count_if(_null_amount()).alias("check_null_amounts")), ["check_null_amounts"])
 
 
 def check_negative_amounts(fact: DataFrame) -> DataFrame:
+    """Fact rows with a negative price or freight value (zero passes)."""
     return _failing(fact.agg(F.count_if(_negative_amount()).alias("check_negative_amounts")),
                     ["check_negative_amounts"])
 
 
 def check_review_range(fact: DataFrame, low: int = 1, high: int = 5) -> DataFrame:
+    """Fact rows whose non-NULL review score lies outside [low, high]."""
     return _failing(fact.agg(F.count_if(_review_out_of_range(low, high)).alias("check_review_range")),
                     ["check_review_range"])
 
 
 def check_late_flag(fact: DataFrame) -> DataFrame:
+    """Fact rows whose late flag contradicts their two dates (NULLs ignored)."""
     return _failing(fact.agg(F.count_if(_late_flag_contradiction()).alias("check_late_flag")),
                     ["check_late_flag"])
 
 
 def check_null_category(dim_product: DataFrame) -> DataFrame:
+    """Products whose dimension row has no category."""
     return _failing(dim_product.agg(F.count_if(F.col("category_english").isNull()).alias("check_null_category")),
                     ["check_null_category"])
 

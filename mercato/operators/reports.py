@@ -31,6 +31,7 @@ MONEY = "decimal(20,2)"
 
 
 def valid_rows(fact: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Fact rows of orders whose status is known and not excluded."""
     return fact.where(is_valid_status("order_status", excluded))
 
 

@@ -65,6 +65,7 @@ def order_features(fact: DataFrame, customers: DataFrame, sellers_dim: DataFrame
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+    """Indexing, one-hot encoding, feature assembly and logistic regression."""
     return Pipeline(stages=[
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL],
                       handleInvalid="keep"),
@@ -77,10 +78,12 @@ def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
 
 
 def train_late_risk(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
+    """Fit the risk pipeline on orders with a known late flag."""
     return risk_pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
 
 
 def late_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add `late_risk`, the modelled probability of a late delivery."""
     return (model.transform(features)
             .withColumn("late_risk", vector_to_array("probability")[1]))
 

@@ -61,10 +61,12 @@ def write_layout(df: DataFrame, root: str, partition_by: Sequence[str] = (), sor
 
 
 def arrange_fact(fact: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """The fact range-sorted by status, then purchase date."""
     return arrange(fact, ["order_status", "date_key"], num_partitions)
 
 
 def fact_writer(writer):
+    """Writer setup of the stored fact: status folders, bloom filters on the lookup ids."""
     return layout_writer(["order_status"], LOOKUP_COLUMNS)(writer)
 
 
@@ -75,14 +77,17 @@ def write_fact_layout(fact: DataFrame, root: str) -> DataFrame:
 
 
 def read_fact_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored fact, with the fact's column order."""
     return VersionedTable(spark, root).read().select(*FACT_COLUMNS)
 
 
 def arrange_customers(dim_customer: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Customer records range-sorted by person id."""
     return arrange(dim_customer, ["customer_unique_id"], num_partitions)
 
 
 def customer_writer(writer):
+    """Writer setup of the stored customer table: bloom filters on person and record ids."""
     return layout_writer((), ("customer_unique_id", "customer_id"))(writer)
 
 

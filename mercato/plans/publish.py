@@ -26,6 +26,8 @@ WAREHOUSE_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_seller", "fa
 
 
 class ConstraintViolation(StoreError):
+    """The built warehouse broke declared constraints; nothing was published."""
+
     def __init__(self, violations: list[tuple[str, str, int]]):
         self.violations = violations
         super().__init__("constraints violated: " + ", ".join(f"{t} {c} ({n})" for t, c, n in violations))
@@ -78,6 +80,7 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
 
 
 def published_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, row_count) of the newest published warehouse version."""
     v = VersionedTable(spark, root).latest()
     if v is None:
         raise StoreError(f"{root}: no warehouse published")
@@ -86,6 +89,7 @@ def published_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: dict | None = None) -> DataFrame:
+    """One table of a published warehouse version (the newest by default)."""
     df = read_group_table(spark, root, name, version)
     if name == "fact_order_items":
         return df.select(*FACT_COLUMNS)

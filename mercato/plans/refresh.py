@@ -16,6 +16,8 @@ from mercato.sources.staging import StagingArea, load_staging
 
 
 class RefreshFailed(RuntimeError):
+    """A refresh step failed; `step` names it and the cause is chained."""
+
     def __init__(self, step: str, cause: BaseException):
         self.step = step
         super().__init__(f"refresh stopped at step '{step}': {cause}")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class StoreError(RuntimeError):
-    pass
+    """A stored table cannot be read, written or committed as asked."""
 
 
 def file_system(spark: SparkSession, path: str):
@@ -39,6 +39,7 @@ def file_system(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries in a folder (empty when it does not exist)."""
     fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
@@ -60,6 +61,7 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The UTF-8 text of a small file."""
     fs, p = file_system(spark, path)
     stream = fs.open(p)
     try:
@@ -147,6 +149,7 @@ class VersionedTable:
 
 
 def read_group_table(spark: SparkSession, root: str, name: str, version: dict | None = None) -> DataFrame:
+    """One table of a group version published by a single commit."""
     v = version or VersionedTable(spark, root).latest()
     if v is None:
         raise StoreError(f"{root}: nothing published yet")

@@ -77,4 +77,5 @@ def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_b
 
 
 def read_upserted(table: VersionedTable, columns: Sequence[str]) -> DataFrame:
+    """The newest version of an upserted table, with the given columns."""
     return table.read().select(*columns)

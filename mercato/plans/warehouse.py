@@ -19,6 +19,8 @@ from mercato.sources.raw import read_raw, staged
 
 
 class Warehouse:
+    """Staged tables, dimensions and the fact of one folder of raw extracts, built lazily."""
+
     def __init__(self, spark: SparkSession, raw_dir: str,
                  calendar_start: str = model.DEFAULT_CALENDAR_START,
                  calendar_end: str = model.DEFAULT_CALENDAR_END,

@@ -10,6 +10,7 @@ from mercato.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where a raw extract lives in a folder of extracts."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

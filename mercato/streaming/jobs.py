@@ -32,6 +32,8 @@ from mercato.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of one extract with its declared schema, oldest first,
+    at most `files_per_batch` files per micro-batch."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("latestFirst", False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -165,4 +167,5 @@ def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: Data
 
 
 def read_maintained(spark: SparkSession, table_root: str, columns: Sequence[str]) -> DataFrame:
+    """The newest version of a result table maintained by a streaming job."""
     return VersionedTable(spark, table_root).read().select(*columns)
