@@ -2,32 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.stored import stored
 
 
-def components(links: DataFrame) -> DataFrame:
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All links of a graph at once: each node takes its neighbours' smallest label until none changes."""
+    links = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    nodes, at = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    a, b = at[:len(links)], at[len(links):]
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["node", "component"])
+
+
+def components(links: DataFrame, together: int = 1_000_000) -> DataFrame:
     """node and component, the smallest node it reaches, for every node of `links` (a, b).
 
+    As soon as at most `together` links are left, one task finishes them. More are first joined
+    in rounds, which also finish by themselves.
+
     In each round every node hands its smallest neighbour to all others: links end up pointing
     from each node to the smallest of its component after about as many rounds as the logarithm
     of the longest path. Nodes are only ever grouped by a partial minimum, so a node with very
     many links is no more work for one task than others.
     """
+    def fingerprint(of: DataFrame) -> tuple:
+        return tuple(of.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    while True:
+    seen = fingerprint(links)
+    while seen[0] > together:
         # larger neighbours of a node link to its smallest neighbour ...
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to")), "least-neighbours")
-        large = stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct(), "large-star")
+        large = stored(links.select(F.col("b").alias("at"), "a").join(least.withColumnRenamed("a", "at"), "at")
+                       .select("a", F.col("to").alias("b")), "large-star")
         # ... then so do its smaller ones, and the node itself
         least = stored(large.groupBy("a").agg(F.min("b").alias("to")), "least-neighbours")
         small = large.join(least, "a").where("b != to").select(F.col("b").alias("a"), F.col("to").alias("b"))
-        new = stored(small.unionByName(least.withColumnRenamed("to", "b")).distinct(), "small-star")
-        changed = new.join(links, ["a", "b"], "left_anti").limit(1).count() or new.count() != links.count()
-        links = new
-        if not changed:
+        links = stored(small.unionByName(least.withColumnRenamed("to", "b")).distinct(), "small-star")
+        before, seen = seen, fingerprint(links)
+        if seen == before:
             found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return found.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    return links.coalesce(1).mapInArrow(_label, "node BIGINT, component BIGINT")
