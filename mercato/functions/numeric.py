@@ -29,8 +29,9 @@ def exact_round(numerator: Column, denominator: Column, places: int) -> Column:
     safe_d = F.when(d != 0, d)
     two = F.lit(2).cast(_WIDE)
     q = F.call_function("div", two * F.abs(n) + F.abs(safe_d), two * F.abs(safe_d))
-    sign = F.signum(n) * F.signum(safe_d)
-    return (sign * q.cast("double")) / F.lit(float(10 ** places))
+    # the sign goes on before the cast: a decimal has no negative zero
+    signed = F.when((n < 0) != (safe_d < 0), -q).otherwise(q)
+    return signed.cast("double") / F.lit(float(10 ** places))
 
 
 def exact_round_sql(numerator: str, denominator: str, places: int) -> str:

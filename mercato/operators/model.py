@@ -51,14 +51,14 @@ def dim_customer(customers: DataFrame, strict: bool = True) -> DataFrame:
     With `strict`, a record without a person id fails the job when it is read,
     so a dimension with a NULL person is never produced.
     """
-    person = F.col("customer_unique_id")
     if strict:
-        person = F.when(person.isNull(), F.raise_error(F.concat(
+        # a filter, so that reads which need no person, such as a count, fail, too
+        customers = customers.where(F.when(F.col("customer_unique_id").isNull(), F.raise_error(F.concat(
             F.lit("customer record without customer_unique_id: "),
-            F.coalesce(F.col("customer_id"), F.lit("NULL"))))).otherwise(person)
+            F.coalesce(F.col("customer_id"), F.lit("NULL")))).cast("boolean")).otherwise(True))
     return (customers.dropDuplicates(["customer_id"])
             .select("customer_id",
-                    person.alias("customer_unique_id"),
+                    "customer_unique_id",
                     F.col("customer_city").alias("city"),
                     F.col("customer_state").alias("state")))
 

@@ -24,7 +24,7 @@ def delivery_time_by_state(headers: DataFrame, customers: DataFrame) -> DataFram
               .where((F.col("order_status") == "delivered")
                      & F.col("order_purchase_timestamp").isNotNull()
                      & F.col("order_delivered_customer_date").isNotNull())
-              .select("customer_id", micros.alias("us")))
+              .select("customer_id", micros.cast("decimal(38,0)").alias("us")))
     # Pre-aggregate per customer record so the join reads one row per record.
     per_record = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("us").alias("s"), F.max("us").alias("m"))

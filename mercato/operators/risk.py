@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.functions.columns import EXCLUDED_STATUSES
+from mercato.plans.store import new_work_dir
 
 
 NUMERIC = ("lead_days", "items", "sellers", "log_price", "log_freight", "freight_ratio", "purchase_month",
@@ -78,8 +79,14 @@ def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
 
 
 def train_late_risk(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the risk pipeline on orders with a known late flag."""
-    return risk_pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
+    """Fit the risk pipeline on orders with a known late flag.
+
+    The model is stored and loaded again: a freshly fitted one holds its training summary,
+    and with it the session, which tasks cannot receive.
+    """
+    path = new_work_dir(features.sparkSession, "late-risk-model")
+    risk_pipeline(reg_param).fit(features.where(F.col("label").isNotNull())).save(path)
+    return PipelineModel.load(path)
 
 
 def late_probability(model: PipelineModel, features: DataFrame) -> DataFrame:

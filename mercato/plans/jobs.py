@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.operators import approx, model, quality, raw_reports, reports, risk, segments
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.raw import read_raw
@@ -280,7 +281,7 @@ def check_fact_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Key, NOT NULL and reference violations of the built warehouse."""
     wh = Warehouse(spark, raw_dir)
     return quality.check_constraints(quality.warehouse_constraints(
-        wh.dim_date, wh.customer_lookup, wh.dim_product, wh.dim_seller, wh.fact))
+        wh.dim_date, wh.customer_lookup, wh.dim_product, wh.dim_seller, reliable_checkpoint(wh.fact)))
 
 
 def orphan_item_report(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -19,8 +19,10 @@ from mercato.operators.model import FACT_COLUMNS
 from mercato.plans.store import VersionedTable
 
 LOOKUP_COLUMNS = ("customer_id", "product_id", "seller_id")
-# Above this many customer ids a person lookup joins instead of pushing an IN list.
-MAX_PUSHED_IDS = 10_000
+# The key comes last in the sort order, so that even one day of one status, or one
+# person's rows, spreads over as many files as its size asks for.
+FACT_SORT = ("date_key", "order_id", "order_item_id")
+PERSON_SORT = ("customer_unique_id", "order_id", "order_item_id")
 
 
 def _bloom(writer, columns):
@@ -61,8 +63,8 @@ def write_layout(df: DataFrame, root: str, partition_by: Sequence[str] = (), sor
 
 
 def arrange_fact(fact: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """The fact range-sorted by status, then purchase date."""
-    return arrange(fact, ["order_status", "date_key"], num_partitions)
+    """The fact range-sorted by status, then purchase date, then key."""
+    return arrange(fact, ["order_status", *FACT_SORT], num_partitions)
 
 
 def fact_writer(writer):
@@ -72,7 +74,7 @@ def fact_writer(writer):
 
 def write_fact_layout(fact: DataFrame, root: str) -> DataFrame:
     """Store the fact in the skipping-friendly layout and return the stored table."""
-    write_layout(fact, root, partition_by=["order_status"], sort_by=["date_key"], lookup_columns=LOOKUP_COLUMNS)
+    write_layout(fact, root, partition_by=["order_status"], sort_by=FACT_SORT, lookup_columns=LOOKUP_COLUMNS)
     return read_fact_layout(fact.sparkSession, root)
 
 
@@ -83,7 +85,7 @@ def read_fact_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def arrange_customers(dim_customer: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Customer records range-sorted by person id."""
-    return arrange(dim_customer, ["customer_unique_id"], num_partitions)
+    return arrange(dim_customer, ["customer_unique_id", "customer_id"], num_partitions)
 
 
 def customer_writer(writer):
@@ -91,11 +93,12 @@ def customer_writer(writer):
     return layout_writer((), ("customer_unique_id", "customer_id"))(writer)
 
 
-def write_customer_lookup(dim_customer: DataFrame, root: str) -> DataFrame:
-    """Store the customer dimension sorted by person id with bloom filters, so a person's
-    records are found by reading a few row groups."""
-    return write_layout(dim_customer, root, sort_by=["customer_unique_id"],
-                        lookup_columns=("customer_unique_id", "customer_id"))
+def write_person_orders(fact: DataFrame, customers: DataFrame, root: str) -> DataFrame:
+    """Store the fact with the person of each order, sorted by person with a bloom filter on
+    it, so that all rows of one person are found by reading a few row groups."""
+    people = customers.select("customer_id", "customer_unique_id")
+    return write_layout(fact.join(people, "customer_id").select("customer_unique_id", *FACT_COLUMNS), root,
+                        sort_by=PERSON_SORT, lookup_columns=("customer_unique_id",))
 
 
 def delivered_category_revenue_on_layout(spark: SparkSession, fact_root: str,
@@ -105,22 +108,10 @@ def delivered_category_revenue_on_layout(spark: SparkSession, fact_root: str,
     return reports.delivered_category_revenue(read_fact_layout(spark, fact_root), dim_product, status)
 
 
-def person_order_lookup(spark: SparkSession, fact_root: str, customers_root: str,
-                        person: str) -> DataFrame:
-    """Every fact row of one person, any status, with the person id added.
+def person_order_lookup(spark: SparkSession, root: str, person: str) -> DataFrame:
+    """Every fact row of one person, any status, from the table of `write_person_orders`.
 
-    The person's customer records come from the sorted, bloom-filtered customer
-    table. When the person has at most MAX_PUSHED_IDS records the ids are pushed
-    into the fact scan as an IN filter, where statistics and bloom filters skip
-    row groups; a larger set is joined instead.
+    The person id is pushed into the scan, where statistics and bloom filters skip the row
+    groups that cannot hold it, however many orders or customer records the person has.
     """
-    customers = VersionedTable(spark, customers_root).read()
-    records = customers.where(F.col("customer_unique_id") == F.lit(person)).select("customer_id", "customer_unique_id")
-    fact = read_fact_layout(spark, fact_root)
-    ids = [r[0] for r in records.select("customer_id").limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_IDS:
-        rows = fact.where(F.col("customer_id").isin(ids)) if ids else fact.where(F.lit(False))
-        rows = rows.withColumn("customer_unique_id", F.lit(person))
-    else:
-        rows = fact.join(records, "customer_id")
-    return rows.select("customer_unique_id", *FACT_COLUMNS)
+    return VersionedTable(spark, root).read().where(F.col("customer_unique_id") == F.lit(person))

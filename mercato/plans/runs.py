@@ -57,17 +57,14 @@ def heaviest_person(wh: Warehouse) -> str | None:
 
 def person_order_lookup(spark: SparkSession, raw_dir: str, person: str | None = None) -> DataFrame:
     """Every fact row of one person (default: the heaviest), answered from the
-    laid-out fact and the person-sorted customer table."""
+    person-sorted copy of the fact."""
     wh = Warehouse(spark, raw_dir)
-    fact_root = new_work_dir(spark, "fact-layout")
-    customers_root = new_work_dir(spark, "customer-lookup")
-    layout.write_fact_layout(wh.fact, fact_root)
-    layout.write_customer_lookup(wh.customer_lookup, customers_root)
+    root = new_work_dir(spark, "person-orders")
+    stored = layout.write_person_orders(wh.fact, wh.customer_lookup, root)
     who = person if person is not None else heaviest_person(wh)
     if who is None:
-        return layout.read_fact_layout(spark, fact_root).where(F.lit(False)).select(
-            F.lit(None).cast("string").alias("customer_unique_id"), "*")
-    return layout.person_order_lookup(spark, fact_root, customers_root, who)
+        return stored.where(F.lit(False))
+    return layout.person_order_lookup(spark, root, who)
 
 
 def quality_report_stored(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A published table is a folder holding immutable data folders and a commit log:
 
     <root>/data/<write id>/...      Parquet files, never modified after writing
-    <root>/_log/<seq>.json          one file per commit, created with overwrite off
+    <root>/_log/<seq>.json          one file per commit, renamed into place whole
 
 A commit lists the data paths that make up the table at that version, plus
 free-form metadata (row counts, applied batch ids). Readers resolve the newest
@@ -47,17 +47,33 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Create `path` holding `text`; fail if it already exists."""
-    fs, p = file_system(spark, path)
+    """Create `path` holding `text`; fail if it already exists.
+
+    The text is written under another name and then renamed, so `path` is there with all of
+    its text or not at all, also when the writer dies.
+    """
+    folder, _, name = path.rpartition("/")
+    fs, draft = file_system(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    _, final = file_system(spark, path)
+    out = fs.create(draft, False)
     try:
-        out = fs.create(p, False)
-    except Exception as e:  # the file exists: another commit took this slot
-        raise StoreError(f"commit slot taken: {path}") from e
-    try:
-        data = text.encode("utf-8")
-        out.write(bytearray(data))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), sc._jsc.hadoopConfiguration())
+    no_overwrite = sc._gateway.new_array(getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(final), no_overwrite)
+    except Exception as e:  # the file exists: another commit took this slot
+        fs.delete(draft, False)
+        raise StoreError(f"commit slot taken: {path}") from e
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has just made."""
+    fs, p = file_system(spark, path)
+    fs.delete(p, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -99,7 +115,8 @@ class VersionedTable:
         return f"{self.root}/data/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
     def commits(self) -> list[int]:
-        return sorted(int(n.split(".")[0]) for n in list_names(self.spark, self.log_dir) if n.endswith(".json"))
+        return sorted(int(n.split(".")[0]) for n in list_names(self.spark, self.log_dir)
+                      if n.endswith(".json") and n[0] != ".")
 
     def latest(self) -> dict | None:
         seqs = self.commits()

@@ -4,8 +4,8 @@ Rows are stored in hash buckets of a bucketing column (folders `__bucket=k`). A
 merge finds the buckets its batch touches, reads only those buckets of the current
 version, replaces rows whose key is in the batch, inserts the rest, writes the
 touched buckets to a new folder and commits a version that points at the new
-folders for touched buckets and the old folders for all others. Nothing is
-deleted, so a repeated merge is harmless and readers of older versions keep
+folders for touched buckets and the old folders for all others. No stored
+version is deleted, so a repeated merge is harmless and readers of older versions keep
 working.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.plans.store import StoreError, VersionedTable, list_names
+from mercato.plans.store import StoreError, VersionedTable, delete_own, list_names
 
 _BUCKET = "__bucket"
 
@@ -65,7 +65,10 @@ def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_b
     else:
         merged = incoming
     path = table.new_data_path()
-    merged.repartition(_BUCKET).write.mode("error").partitionBy(_BUCKET).parquet(path)
+    # few touched buckets still take all tasks: each bucket's rows are spread by key
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*key), F.lit(-(-tasks // len(touched))))
+    merged.repartition(_BUCKET, spread).write.mode("error").partitionBy(_BUCKET).parquet(path)
     new_map = dict(old_map)
     for name in list_names(spark, path):
         if name.startswith(f"{_BUCKET}="):
@@ -73,6 +76,7 @@ def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_b
     meta = {"buckets": buckets, "bucket_by": bucket_by, "bucket_paths": new_map,
             "schema": batch.select(*cols).schema.json()}
     seq = table.commit(sorted(new_map.values()), meta, expected_seq=current["seq"] if current else 0)
+    delete_own(spark, incoming_path)
     return {"seq": seq, "touched": touched}
 
 

@@ -85,13 +85,13 @@ def test_layout_prunes_other_statuses_and_pushes_ids(spark, scratch):
     plan = _explain(delivered)
     assert "PartitionFilters: [isnotnull(order_status" in plan and "delivered" in plan
     assert delivered.count() == 2
-    cust_root = f"{scratch}/customers"
-    layout.write_customer_lookup(wh.customer_lookup, cust_root)
-    found = layout.person_order_lookup(spark, root, cust_root, "u1")
+    person_root = f"{scratch}/people"
+    layout.write_person_orders(wh.fact, wh.customer_lookup, person_root)
+    found = layout.person_order_lookup(spark, person_root, "u1")
     plan = _explain(found)
-    assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,c1)]" in plan
+    assert "PushedFilters: [IsNotNull(customer_unique_id), EqualTo(customer_unique_id,u1)]" in plan
     assert [(r.customer_unique_id, r.order_id) for r in found.collect()] == [("u1", "o1")]
-    assert layout.person_order_lookup(spark, root, cust_root, "U1").count() == 0
+    assert layout.person_order_lookup(spark, person_root, "U1").count() == 0
 
 
 def test_upsert_replaces_inserts_and_repeats_harmlessly(spark, scratch):
