@@ -72,7 +72,7 @@ def _encode(docs: DataFrame, common: np.ndarray, logs: np.ndarray, frequent: np.
                 at, own = _find(frequent[order], words)
                 units[own] = order[at[own]]
                 at, found = _find(common, words)
-                sums = np.concatenate([[0], np.cumsum(np.where(found, logs[at] if len(logs) else 0, 0))])
+                sums = np.concatenate([[0.0], np.cumsum(np.where(found, logs[at] if len(logs) else 0.0, 0.0))])
                 known = np.concatenate([[0], np.cumsum(found)])
                 units = units.astype("<u2")
                 spans = list(zip(counts[:-1], counts[1:]))

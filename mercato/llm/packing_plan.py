@@ -68,9 +68,6 @@ def fill(left: dict[int, int], room: int) -> Counter:
             steps.append((length, part, sums))
             sums |= (sums << (length * part)) & mask
             many, part = many - part, part * 2
-        if sums >> room & 1 and len(steps) > 64:
-            # an exact fit exists; the larger lengths below only add choice
-            continue
     total, found = sums.bit_length() - 1, Counter()
     for length, part, before in reversed(steps):
         size = length * part
@@ -80,11 +77,9 @@ def fill(left: dict[int, int], room: int) -> Counter:
     return found
 
 
-def plan(counts: dict[int, int], capacity: int, rounds: int = 1000) -> list[tuple[dict[int, int], int]]:
-    """Configurations (pieces by length) and how many sequences take each; all pieces placed."""
-    left = {n: k for n, k in counts.items() if k > 0}
-    if any(not 0 < n <= capacity for n in left):
-        raise ValueError("a length is not between 1 and the capacity")
+def round_down(counts: dict[int, int], capacity: int, solution: list[tuple[Counter, float]]) -> list[tuple[dict[int, int], int]]:
+    """Whole numbers of the solution's configurations, and what they leave filled up."""
+    left = dict(counts)
     out: list[tuple[dict[int, int], int]] = []
 
     def take(found: Counter, times: int) -> None:
@@ -93,12 +88,27 @@ def plan(counts: dict[int, int], capacity: int, rounds: int = 1000) -> list[tupl
             for n, k in found.items():
                 left[n] -= k * times
 
-    if left:
-        for found, times in solve(left, capacity, rounds):
-            take(found, min([int(times), *(left[n] // k for n, k in found.items())]))
+    for found, times in solution:
+        take(found, min([int(times), *(left[n] // k for n, k in found.items())]))
     while left := {n: k for n, k in left.items() if k}:
         largest = max(left)
         found = fill(left | {largest: left[largest] - 1}, capacity - largest)
         found[largest] += 1
         take(found, min(left[n] // k for n, k in found.items()))
     return out
+
+
+def plan(counts: dict[int, int], capacity: int, rounds: int = 1000) -> list[tuple[dict[int, int], int]]:
+    """Configurations (pieces by length) and how many sequences take each; all pieces placed.
+
+    Of the whole solution and its better half, the configurations that leave no room, the one
+    that rounds to fewer sequences counts.
+    """
+    counts = {n: k for n, k in counts.items() if k > 0}
+    if any(not 0 < n <= capacity for n in counts):
+        raise ValueError("a length is not between 1 and the capacity")
+    if not counts:
+        return []
+    solution = solve(counts, capacity, rounds)
+    full = [(c, x) for c, x in solution if sum(n * k for n, k in c.items()) == capacity]
+    return min((round_down(counts, capacity, s) for s in (solution, full)), key=lambda p: sum(times for _, times in p))
