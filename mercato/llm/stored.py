@@ -16,7 +16,7 @@ from mercato.plans.store import list_names, new_work_dir
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to a fresh folder of the shared checkpoint folder and read it back."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
