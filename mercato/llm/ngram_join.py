@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.components import components
+from mercato.llm.partners import mark_partners
 from mercato.llm.stored import stored
 from mercato.llm.words import TextSlice, mix, text_slices, word_hashes
 
@@ -251,7 +252,9 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     tile_type = "array<struct<band:int,a:int,b:int,up:int>>"
-    texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    holders = wanted.select(F.col("id").alias("doc_id"), F.col("hash").alias("text_hash"))
+    texts = mark_partners(rows, holders, "doc_id", "text_hash").where("may_match").join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     links = (texts.select("text", "family", "tiles")
              .mapInArrow(reread, f"set_id BIGINT, grams BINARY, family BIGINT, tiles {tile_type}")
              .select("set_id", "grams", "family", F.explode("tiles").alias("tile"))
