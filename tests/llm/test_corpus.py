@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercato.llm import class_lm, language_id, packing_plan
 from mercato.llm.components import components
 from mercato.llm.exact_dedup import DigestIndex
@@ -20,6 +21,7 @@ from mercato.llm.line_dedup import LineRuns, drop_repeated_lines
 from mercato.llm.mixing import mix_sources, source_rates
 from mercato.llm.ngram_join import similar_documents
 from mercato.llm.packing import cut_documents, pack_documents
+from mercato.llm.partners import mark_partners
 from mercato.llm.queries import tokenizer_file
 from mercato.llm.token_counts import TokenCountCache
 from mercato.llm.tokens import load_tokenizer
@@ -209,6 +211,29 @@ def test_similar_documents_equal_brute_force(spark, n, threshold):
     assert similar_documents(docs.where("false"), n, threshold).count() == 0
 
 
+def test_rows_without_partner_are_marked(spark):
+    rows = spark.createDataFrame([(i, "x") for i in range(2000)] + [(None, "x"), (None, None)], "k long, s string")
+    others = spark.createDataFrame([(i, "x") for i in range(0, 2000, 50)] + [(None, "x")], "k long, s string")
+    marked = mark_partners(rows, others, "k", "s").collect()
+    assert len(marked) == 2002
+    expected = {(i, "x") for i in range(0, 2000, 50)} | {(None, "x")}
+    found = {(r.k, r.s) for r in marked if r.may_match}
+    assert expected <= found and len(found) <= len(expected) + 2
+    assert not any(r.may_match for r in mark_partners(rows, others.limit(0), "k", "s").collect())
+
+
+def test_pipeline_keeps_one_document_of_each_group(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words), " ".join(f"v{i}" for i in range(40))
+    rows = [(5, near, "a"), (3, near + " end", "b"), (3, near + " end", "b"), (9, other, "c"), (9, other, "c"),
+            (None, near, "d"), (None, None, "e"), (7, "", "f"), (8, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, may_match string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame(
+        [rows[1], rows[3], rows[6], rows[7], rows[8]], docs.schema).collect()))
+
+
 def test_components_in_rounds_and_at_once(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(200)]
