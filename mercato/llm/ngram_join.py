@@ -26,7 +26,8 @@ from mercato.llm.stored import stored
 from mercato.llm.words import TextSlice, mix, text_slices, word_hashes
 
 BITS = 1024
-BLOCK_GRAMS = 1 << 17  # n-grams of the sets in one block of a tile
+BLOCK_GRAMS = 1 << 20  # n-grams of the sets in one block of a tile: a set is sent to as many tiles as there are blocks
+SET_GRAMS = 128  # what a set costs besides its n-grams, for its bitmap and comparisons
 
 
 def gram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +126,14 @@ def part_keys(grams: np.ndarray, begins: np.ndarray, bands: Bands) -> tuple[np.n
     return (np.concatenate(found), np.concatenate(of)) if found else (grams[:0], np.zeros(0, int))
 
 
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set a bitmap of how many of its n-grams fall on each bit, odd or even."""
+    bits = (np.concatenate(sets) >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    odd = (np.bincount(rows * BITS + bits, minlength=len(sets) * BITS) & 1).astype(bool)
+    return np.packbits(odd.reshape(-1, BITS), axis=1).view(np.uint64)
+
+
 def link_tile(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
     """Links between the sets of a tile, as many as connect what is connected there.
 
@@ -133,10 +142,7 @@ def link_tile(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> l
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    bits = (np.concatenate(sets) >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
-    odd = (np.bincount(rows * BITS + bits, minlength=len(sets) * BITS) & 1).astype(bool)
-    bitmaps = np.packbits(odd.reshape(-1, BITS), axis=1).view(np.uint64)
+    bitmaps = np.concatenate([_bitmaps(sets[i:i + 4096]) for i in range(0, len(sets), 4096)])
     up, down = threshold.numerator, threshold.denominator
     root = np.arange(len(sets))
     for i, grams in enumerate(sets):
@@ -159,12 +165,13 @@ def link_tile(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> l
 def _tiles(members: DataFrame, bands: Bands) -> DataFrame:
     """For every set (set_id, size) of a family, the tiles in which it is compared."""
     band = F.lit(0)
-    totals = members.groupBy("family").agg(F.sum("size").alias("grams"))
+    cost = F.sum(F.col("size") + SET_GRAMS)
+    totals = members.groupBy("family").agg(cost.alias("grams"))
     lows = F.lit([x for x in bands.low if x < 1 << 31])
     band = F.when(F.col("grams") <= BLOCK_GRAMS, 0).otherwise(F.size(F.filter(lows, lambda low: low <= F.col("size"))))
     banded = members.join(stored(totals, "family-sizes"), "family").select("family", "set_id", "size", band.alias("band"))
     banded = stored(banded, "banded-sets")
-    blocks = banded.groupBy("family", "band").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("n"))
+    blocks = banded.groupBy("family", "band").agg(F.ceil(cost / BLOCK_GRAMS).cast("int").alias("n"))
     blocks = stored(blocks.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("blocks")), "family-blocks")
 
     def count(offset: int):
