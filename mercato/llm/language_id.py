@@ -94,7 +94,7 @@ def train(docs: DataFrame, sample_rows: int = 20_000, min_count: int = 2) -> Lan
         for batch in batches:
             langs = batch["lang"].to_numpy(zero_copy_only=False)
             for lang in np.unique(langs.astype(str)):
-                for texts in text_slices(pc.utf8_lower(batch["text"].filter(pa.array(langs == lang))), 1 << 24):
+                for texts in text_slices(pc.utf8_lower(batch["text"].filter(pa.array(langs == lang)))):
                     start, end, _ = texts.words(LETTERS)
                     sums = texts.prefix_hashes()
                     for n in range(LONGEST + 1):

@@ -47,6 +47,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+_STEP = 1 << 16
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -54,17 +57,30 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, kept for the longest range seen."""
+    """Powers of a number modulo 2**64, each the product of one of two short tables' entries.
+
+    Workers keep the tables between tasks, so these stay small however long a text is.
+    """
+
+    def __init__(self, base: int):
+        self.low = _powers(base, _STEP)
+        self.step = pow(base, _STEP, 1 << 64)
+        self.high = _powers(self.step, 1)
+
+    def _grow(self, n: int) -> None:
+        if len(self.high) * _STEP < n:
+            self.high = _powers(self.step, 2 * (n // _STEP + 1))
+
+    def first(self, n: int) -> np.ndarray:
+        self._grow(n)
+        return np.multiply.outer(self.high[:-(-n // _STEP)], self.low).ravel()[:n]
+
+    def at(self, exponents: np.ndarray) -> np.ndarray:
+        self._grow(int(exponents.max(initial=0)) + 1)
+        return self.low[exponents & (_STEP - 1)] * self.high[exponents // _STEP]
 
-    up = _powers(_BASE, 1)
-    down = _powers(_BASE_INVERSE, 1)
 
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            n = 1 << n.bit_length()
-            cls.up, cls.down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
-        return cls.up, cls.down
+_UP, _DOWN = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
 @dataclass
@@ -79,15 +95,13 @@ class TextSlice:
         return len(self.offsets) - 1
 
     def prefix_hashes(self) -> np.ndarray:
-        up, _ = _Powers.upto(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:len(self.data)], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[self.data] * _UP.first(len(self.data)), out=sums[1:])
         return sums
 
     def hash_ranges(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of byte ranges; equal bytes hash alike wherever they stand."""
-        _, down = _Powers.upto(len(self.data) + 1)
-        return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+        return mix((sums[end] - sums[start]) * _DOWN.at(start) + (end - start).astype(np.uint64))
 
     def words(self, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each word, and for each text the number of words before it."""
