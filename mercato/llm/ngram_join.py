@@ -1,8 +1,8 @@
 """Documents whose sets of word n-grams have a Jaccard similarity of at least a threshold.
 
 Equal sets are one node. Two different sets within the threshold differ in so few n-grams that,
-when all n-grams are dealt by hash into one part more than that, at least one part is equal in
-both (see `parts_for`). Sets that share a part form families; nothing outside a family can be
+when all n-grams are dealt by hash into more parts than that, some part is equal in both (see
+`part_keys`). Sets that share a part form families; nothing outside a family can be
 linked. A family is compared in tiles: its sets are split by size into bands, so that sets
 of too unequal size never meet, and the bands into blocks of bounded size. In a tile, hashed
 bitmaps bound the overlap of all pairs from above, and the pairs that are left and not yet
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil, exp, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from mercato.llm.words import TextSlice, mix, text_slices, word_hashes
 
 BITS = 1024
 BLOCK_GRAMS = 1 << 20  # n-grams of the sets in one block of a tile: a set is sent to as many tiles as there are blocks
+SPARE_PARTS = 0.25  # share of a set's parts that need not be looked up
 SET_GRAMS = 128  # what a set costs besides its n-grams, for its bitmap and comparisons
 
 
@@ -74,39 +75,29 @@ class Bands:
         return np.searchsorted(self.low_array, sizes, "right") - 1
 
     def parts_for(self, band: int) -> tuple[int, int]:
-        """Number of parts, and how many of them are equal at least, if the smaller set is in `band`."""
+        """Number of parts, and how many of them can differ, if the smaller set is in `band`."""
         if band not in self.parts:
-            self.parts[band] = self._parts_for(band)
+            differing = int((1 - self.threshold) / self.threshold * (self.low[band + 1] - 1))
+            # without any differing n-gram, only equal sets are linked
+            self.parts[band] = (ceil(differing / (1 - SPARE_PARTS)) + 3, differing) if differing else (0, 0)
         return self.parts[band]
 
-    def _parts_for(self, band: int) -> tuple[int, int]:
-        low, high = self.low[band], self.low[band + 1] - 1
-        differing = int((1 - self.threshold) / self.threshold * high)
-        if differing == 0:
-            return 0, 0  # only equal sets are linked
-        equal = 3
-        while True:
-            parts = differing + equal
-            empty = parts * exp(-low / parts)
-            # more equal parts than a set of this size is likely to have empty ones
-            if equal >= min(parts, ceil(empty + 6 * sqrt(empty))) or equal > differing:
-                return parts, equal
-            equal += 1
-
 
 def part_keys(grams: np.ndarray, begins: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two linked sets share at least one, and the number of the set each is of.
 
     A set is dealt out as the smaller one of a pair, and again as the larger one, by the number
-    of parts that the smaller one's band has. Empty parts give no key, unless a set has so many
-    of them that a pair's equal parts could all be empty.
+    of parts that the smaller one's band has. Only its largest parts give keys, one more than can
+    differ. If all sets rank parts alike (by size, then by key), the first part that a pair
+    has in common is among these in both. Small parts, which sets with a common passage often
+    share by chance, are left out.
     """
     sizes = np.diff(begins)
     own = bands.of(np.maximum(sizes, 1))
     found, of = [], []
     for lower in (0, 1):
         band = own - lower
-        parts, equal = np.array([bands.parts_for(b) if b >= 0 else (0, 0) for b in band]).reshape(-1, 2).T
+        parts, differing = np.array([bands.parts_for(b) if b >= 0 else (0, 0) for b in band]).reshape(-1, 2).T
         number = np.repeat(np.arange(len(sizes)), sizes)
         wanted = parts[number] > 0
         number, part_grams = number[wanted], grams[wanted]
@@ -114,18 +105,29 @@ def part_keys(grams: np.ndarray, begins: np.ndarray, bands: Bands) -> tuple[np.n
             continue
         part = ((part_grams >> np.uint64(32)) * parts[number].astype(np.uint64)) >> np.uint64(32)
         start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (number[1:] != number[:-1])))
+        many = np.diff(np.append(start, len(number)))
         number, part = number[start], part[start]
-        place = mix(part + (band[number].astype(np.uint64) << np.uint64(40)) + np.uint64(1))
-        found.append(mix(np.add.reduceat(mix(part_grams), start) + place))
-        of.append(number)
+        key = mix(np.add.reduceat(mix(part_grams), start) + _part_place(part, band[number]))
+        order = np.lexsort((key, -many, number))
+        number, key = number[order], key[order]
         full = np.bincount(number, minlength=len(sizes))
-        for i in np.flatnonzero((parts > 0) & (sizes > 0) & (parts - full >= equal)):
-            empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), part[number == i])
-            found.append(mix(empty + (band[i].astype(np.uint64) << np.uint64(40)) + np.uint64(1)))
-            of.append(np.full(len(empty), i))
+        rank = np.arange(len(number)) - (np.cumsum(full) - full)[number]
+        largest = rank <= differing[number]
+        found.append(key[largest])
+        of.append(number[largest])
+        # a set with too few parts that hold something has empty ones among its largest
+        for i in np.flatnonzero((parts > 0) & (sizes > 0) & (full <= differing)):
+            taken = ((grams[begins[i]:begins[i + 1]] >> np.uint64(32)) * np.uint64(parts[i])) >> np.uint64(32)
+            empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), taken)
+            found.append(np.sort(mix(_part_place(empty, band[i])))[:differing[i] + 1 - full[i]])
+            of.append(np.full(len(found[-1]), i))
     return (np.concatenate(found), np.concatenate(of)) if found else (grams[:0], np.zeros(0, int))
 
 
+def _part_place(part: np.ndarray, band: np.ndarray) -> np.ndarray:
+    return part + (np.asarray(band).astype(np.uint64) << np.uint64(40)) + np.uint64(1)
+
+
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """For each set a bitmap of how many of its n-grams fall on each bit, odd or even."""
     bits = (np.concatenate(sets) >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from mercato.llm.components import components
 from mercato.llm.exact_dedup import DigestIndex
 from mercato.llm.line_dedup import LineRuns, drop_repeated_lines
 from mercato.llm.mixing import mix_sources, source_rates
-from mercato.llm.ngram_join import similar_documents
+from mercato.llm.ngram_join import Bands, part_keys, similar_documents
 from mercato.llm.packing import cut_documents, pack_documents
 from mercato.llm.partners import mark_partners
 from mercato.llm.queries import tokenizer_file
@@ -211,6 +212,21 @@ def test_similar_documents_equal_brute_force(spark, n, threshold):
     assert similar_documents(docs.where("false"), n, threshold).count() == 0
 
 
+@pytest.mark.parametrize("threshold", ["0.5", "0.8", "0.85"])
+def test_sets_at_the_threshold_share_a_key(threshold):
+    rng, threshold = np.random.default_rng(1), Fraction(threshold)
+    bands = Bands(threshold)
+    for size in [1, 2, 3, 5, 6, 9, 12, 30, 200, 700] * 20:
+        grams = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+        left = grams[int(rng.integers(0, int((1 - threshold) * size) + 1)):]
+        added = rng.integers(0, 1 << 63, int(len(left) / threshold) - size, np.uint64)
+        pair = [np.sort(grams), np.sort(np.concatenate([left, added]))]
+        if len(left) == size and not len(added):
+            continue  # equal sets need no key
+        keys, of = part_keys(np.concatenate(pair), np.cumsum([0, *map(len, pair)]), bands)
+        assert set(keys[of == 0]) & set(keys[of == 1])
+
+
 def test_rows_without_partner_are_marked(spark):
     rows = spark.createDataFrame([(i, "x") for i in range(2000)] + [(None, "x"), (None, None)], "k long, s string")
     others = spark.createDataFrame([(i, "x") for i in range(0, 2000, 50)] + [(None, "x")], "k long, s string")
