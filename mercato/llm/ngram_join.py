@@ -39,7 +39,8 @@ def gram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
     words, counts = word_hashes(texts)
     grams = mix(words)
     for i in range(1, n):
-        grams[:len(grams) - i] = mix(grams[:len(grams) - i] * np.uint64(3) + words[i:])
+        full = max(len(grams) - i, 0)
+        grams[:full] = mix(grams[:full] * np.uint64(3) + words[i:])
     sets, sizes = [], [0]
     for a, b in zip(counts[:-1], counts[1:]):
         if b - a < n:

@@ -212,6 +212,13 @@ def test_similar_documents_equal_brute_force(spark, n, threshold):
     assert similar_documents(docs.where("false"), n, threshold).count() == 0
 
 
+@pytest.mark.parametrize("n", [4, 5])
+@pytest.mark.parametrize("text", ["two words", "now three words"])
+def test_a_short_text_alone_is_a_group(spark, n, text):
+    found = similar_documents(spark.createDataFrame([(7, text)], "doc_id long, text string"), n=n).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in found] == [(7, 1, 7)]
+
+
 @pytest.mark.parametrize("threshold", ["0.5", "0.8", "0.85"])
 def test_sets_at_the_threshold_share_a_key(threshold):
     rng, threshold = np.random.default_rng(1), Fraction(threshold)
