@@ -311,6 +311,28 @@ def test_exchange_finds_the_classes_of_alternating_words():
     assert len(set(of[:10])) == len(set(of[10:20])) == 1 and of[0] != of[10]
 
 
+@pytest.mark.parametrize("common", [2000, 1 << 20])
+def test_less_frequent_words_have_their_own_class(spark, monkeypatch, common):
+    """Words of one ending and number are told apart by what stands around them, joined or looked up."""
+    monkeypatch.setattr(class_lm, "COMMON", common)
+    rng = random.Random(8)
+    # made-up words in the order a, q, b, p, a, ...; the less frequent ones all end in "ing"
+    slots = {kind: [f"{kind}{i}" for i in range(260)] * 20 for kind in "aqbp"}
+    for kind in "qp":
+        slots[kind] += [f"{i}{kind}-ing" for i in range(50)] * 8
+    for some in slots.values():
+        rng.shuffle(some)
+    cycles = [" ".join(c) for c in zip(*slots.values())]
+    rows = [(i, " ".join(cycles[i * 10:i * 10 + 10])) for i in range(520)]
+    left = Counter(w for _, t in rows for w in t.split())
+    pairs = [(i, f"{i}q-ing", f"{i}p-ing") for i in range(50) if left[f"{i}q-ing"] == left[f"{i}p-ing"]]
+    held = [(1000 + 2 * i + wrong, f"a0 {w} b0") for i, *both in pairs for wrong, w in enumerate(both)]
+    docs = spark.createDataFrame(rows + held, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in class_lm.score(docs, F.col("doc_id") >= 1000, classes=8).collect()}
+    better = [found[1000 + 2 * i] > found[1001 + 2 * i] + 0.5 for i, *_ in pairs]
+    assert len(better) > 5 and sum(better) >= 0.9 * len(better)
+
+
 def test_archives_round_trip(spark, scratch):
     html = [None, "", "a\r\nb\r\n\r\nWARC/1.1\r\n", "é" * 50, "\n", "\r", "x\r\r\n" * 9, "same", "same", "same", "\r\n" * 40]
     rows = [(i, None if i == 3 else f"http://x/é {i}\r\n", h) for i, h in enumerate(html)]
