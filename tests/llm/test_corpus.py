@@ -365,3 +365,13 @@ def test_languages_of_held_out_texts(spark):
     assert sum(r.lang_pred == r.lang for r in found) >= 0.97 * len(found) and all(0 <= r.lang_score <= 1 for r in found)
     assert {r.lang_pred for r in language_id.identify(odd, model).collect()} == {"und"}
     assert language_id.identify(docs, language_id.train(docs.where("false"))).where("lang_pred != 'und'").count() == 0
+
+
+def test_pipeline_corrects_and_fills_in_languages(spark):
+    # made-up texts of two languages; one has the wrong label, one has none, one has no letter
+    texts = {"aa": "the wording and the oranding", "bb": "der schung einder üsch"}
+    rows = [(i, texts[lang], lang) for i in range(40) for lang in [("aa", "bb")[i % 2]]]
+    docs = spark.createDataFrame([*rows, (100, texts["aa"], "bb"), (101, texts["bb"], None), (102, "12 !?", "aa")],
+                                 "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {100: "aa", 101: "bb"}
