@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from mercato.llm.stored import stored
 
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All links of a graph at once: each node takes its neighbours' smallest label until none changes."""
-    links = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+TOGETHER = 1 << 20  # links that a task joins at a time
+
+
+def _label(links: pa.Table) -> pa.RecordBatch:
+    """Each node of some links with the smallest it reaches by them, as links."""
     nodes, at = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     a, b = at[:len(links)], at[len(links):]
     label, before = np.arange(len(nodes)), None
@@ -23,26 +25,37 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(label, a, label[b])
         np.minimum.at(label, b, label[a])
         label = label[label]
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["node", "component"])
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["a", "b"])
 
 
-def components(links: DataFrame, together: int = 1_000_000) -> DataFrame:
-    """node and component, the smallest node it reaches, for every node of `links` (a, b).
+def _join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= TOGETHER:
+            yield _label(pa.Table.from_batches(waiting))
+            waiting, rows = [], 0
+    if rows:
+        yield _label(pa.Table.from_batches(waiting))
 
-    As soon as at most `together` links are left, one task finishes them. More are first joined
-    in rounds, which also finish by themselves.
 
-    In each round every node hands its smallest neighbour to all others: links end up pointing
-    from each node to the smallest of its component after about as many rounds as the logarithm
-    of the longest path. Nodes are only ever grouped by a partial minimum, so a node with very
-    many links is no more work for one task than others.
+def components(links: DataFrame) -> DataFrame:
+    """node and component, the smallest node it reaches, for every node of `links` (a, b).
+
+    Links are first joined within each partition, so that few rounds are needed. In each round
+    every node hands its smallest neighbour to all others: links end up pointing from each node
+    to the smallest of its component after about as many rounds as the logarithm of the longest
+    path. Nodes are only ever grouped by a partial minimum, so a node with very many links is no
+    more work for one task than others.
     """
     def fingerprint(of: DataFrame) -> tuple:
         return tuple(of.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    links = links.select("a", "b").mapInArrow(_join_links, "a BIGINT, b BIGINT")
+    links = stored(links.where("a != b").distinct(), "links")
     seen = fingerprint(links)
-    while seen[0] > together:
+    while True:
         # larger neighbours of a node link to its smallest neighbour ...
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to")), "least-neighbours")
@@ -56,4 +69,3 @@ def components(links: DataFrame, together: int = 1_000_000) -> DataFrame:
         if seen == before:
             found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return found.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-    return links.coalesce(1).mapInArrow(_label, "node BIGINT, component BIGINT")

@@ -257,12 +257,17 @@ def test_pipeline_keeps_one_document_of_each_group(spark):
         [rows[1], rows[3], rows[6], rows[7], rows[8]], docs.schema).collect()))
 
 
-def test_components_in_rounds_and_at_once(spark):
+def test_components_equal_brute_force(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(200)]
-    df = spark.createDataFrame(links, "a long, b long")
-    assert sorted(components(df, together=0).collect()) == sorted(components(df).collect())
-    assert {r.component for r in components(df).where("node <= 40").collect()} == {0}
+    least = {x: x for a, b in links if a != b for x in (a, b)}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    found = components(spark.createDataFrame(links, "a long, b long").repartition(5))
+    assert sorted(map(tuple, found.collect())) == sorted(least.items())
+    assert "Coalesce" not in found._jdf.queryExecution().toString()  # no task takes the whole graph
 
 
 def test_top_k_equals_brute_force(spark):
