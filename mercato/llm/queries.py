@@ -13,6 +13,7 @@ from mercato.llm.line_dedup import LineRuns, drop_repeated_lines
 from mercato.llm.mixing import mix_sources, source_rates
 from mercato.llm.ngram_join import similar_documents
 from mercato.llm.packing import pack_documents
+from mercato.llm.simhash import simhash_groups
 from mercato.llm.token_counts import TokenCountCache
 from mercato.llm.vector_search import top_k
 from mercato.llm.warc import read_archives, write_archives
@@ -92,3 +93,8 @@ def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents of which 85 % of the four-word shingles agree."""
     groups = similar_documents(_table(spark, base_dir, "documents"), n=4, threshold=0.85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def documents_by_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return simhash_groups(_table(spark, base_dir, "documents"), n=4, radius=4)
