@@ -107,12 +107,14 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, ba
     by_doc = stored(reduce(DataFrame.unionByName, dropped).groupBy("doc", "text_hash")
                     .agg(F.collect_set("line").alias("gone")), "dropped-lines")
     names = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    left = docs.select(F.struct(*names).alias("rest"), "text", doc.alias("doc"), F.xxhash64(text).alias("text_hash"))
-    split = F.split(text, "\n", -1)
-    kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("gone", i)), "\n")
+    # split before the join, so that picking the lines that stay takes time in proportion to them
+    left = docs.select(F.struct(*names).alias("rest"), F.col("text").isNull().alias("missing"), doc.alias("doc"),
+                       F.xxhash64(text).alias("text_hash"), F.split(text, "\n", -1).alias("lines"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(stay, lambda i: F.get("lines", i)))
     out = left.join(by_doc, ["doc", "text_hash"], "left").select(
-        "rest", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.size(split).cast("long").alias("n_lines"),
+        "rest", F.when(F.col("gone").isNotNull() | ~F.col("missing"), F.array_join(kept, "\n")).alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
     columns = [F.col("text") if c == "text" else F.col(f"rest.`{c}`").alias(c)
                for c in docs.columns if c not in ("n_lines", "n_dropped")]

@@ -28,6 +28,7 @@ from mercato.llm.words import TextSlice, mix, text_slices, word_hashes
 BITS = 1024
 BLOCK_GRAMS = 1 << 20  # n-grams of the sets in one block of a tile: a set is sent to as many tiles as there are blocks
 SPARE_PARTS = 0.25  # share of a set's parts that need not be looked up
+SEEN_SETS = 1 << 18  # sets that a task remembers before it starts anew
 SET_GRAMS = 128  # what a set costs besides its n-grams, for its bitmap and comparisons
 
 
@@ -221,6 +222,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a set that a task meets again gives the same keys
         for batch in batches:
+            if len(seen) > SEEN_SETS:
+                seen.clear()
             for texts in text_slices(batch["text"]):
                 grams, begins = gram_sets(texts, n)
                 ids = _set_ids(grams, begins)

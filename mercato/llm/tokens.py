@@ -1,7 +1,8 @@
 """Token ids of texts, exactly as the tokenizer's own library gives them.
 
 Byte-level BPE files are encoded by tiktoken from the file's own vocabulary, which gives the
-ids of the tokenizers library in a tenth of the time; every other file by its library.
+ids of the tokenizers library in a tenth of the time; every other file by its library. So are
+texts with runs of white space that are too long for tiktoken's splitting.
 """
 
 from __future__ import annotations
@@ -47,6 +48,15 @@ def _byte_bpe(spec: dict):
                  for spaces in (_SPACES, r"|\s+"))
 
 
+@lru_cache(maxsize=4)
+def _library_encoder(path: str):
+    """Encodes texts by the tokenizers library, loaded when it is first needed."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+
 class TextTokenizer:
     """Encodes texts with the tokenizer of a .json (tokenizers) or .model (sentencepiece) file."""
 
@@ -58,15 +68,18 @@ class TextTokenizer:
             return
         with open(path, encoding="utf-8") as f:
             encoders = _byte_bpe(json.load(f))
-        if encoders:
-            any_text, single_spaces = encoders
-            self._encode = lambda text: (any_text if _TWO_SPACES.search(text) else single_spaces) \
-                .encode_to_numpy(text, allowed_special="all")
+        if not encoders:
+            self._encode = _library_encoder(path)
             return
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(path)
-        self._encode = lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        any_text, single_spaces = encoders
+
+        def encode(text: str) -> np.ndarray:
+            encoding = any_text if _TWO_SPACES.search(text) else single_spaces
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # about a million white-space characters in a row
+                return _library_encoder(path)(text)
+        self._encode = encode
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as little-endian unsigned 32-bit integers, without added special tokens."""

@@ -164,9 +164,12 @@ def _parse(lines: Iterator[bytes], payloads: bool) -> Iterator[tuple]:
             pass
         found, chunk = _Digest(), 0
         while size := int(next(lines), 16):
-            part = next(lines)
-            while len(part) < size:
-                part += b"\r\n" + next(lines)
+            pieces = [next(lines)]
+            read = len(pieces[0])
+            while read < size:
+                pieces.append(next(lines))
+                read += 2 + len(pieces[-1])
+            part = b"\r\n".join(pieces)
             found.add(part)
             if payloads:
                 yield *common, chunk, part, None, None, kind, None

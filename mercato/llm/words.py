@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _WHITE_SPACE = np.zeros(256, bool)
 _WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -118,7 +118,11 @@ class TextSlice:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """The texts of an Arrow string array, in slices of bounded size; NULL is empty."""
+    """The texts of an Arrow string array, in slices of bounded size; NULL is empty.
+
+    Workers stay between stages, so memory that Arrow keeps from earlier batches is given back.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")

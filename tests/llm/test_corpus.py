@@ -141,6 +141,14 @@ def test_tokenizer_matches_its_library():
         assert ours.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u00a0"])
+def test_tokenizer_takes_long_runs_of_white_space(blank):
+    from tokenizers import Tokenizer
+    text = "a word" + blank * 1_000_000 + "and one more"
+    ids = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
+    assert load_tokenizer(tokenizer_file()).encode(text).tolist() == ids
+
+
 def test_token_counts_are_cached(spark, scratch):
     docs = documents(spark)
     cache = TokenCountCache(spark, f"{scratch}/counts")
