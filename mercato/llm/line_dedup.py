@@ -88,8 +88,9 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, ba
     text = F.coalesce("text", F.lit(""))
     key = F.col("key")
     lines = stored(
-        docs.select(doc.alias("doc"), F.xxhash64(text).alias("text_hash"),
-                    F.posexplode(F.split(text, "\n", -1)).alias("line", "key"))
+        # hashed before lines become rows, which would hash the whole text for each
+        docs.select(doc.alias("doc"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n", -1).alias("lines"))
+        .select("doc", "text_hash", F.posexplode("lines").alias("line", "key"))
         .withColumn("key", line_key(key)).where(F.char_length("key") >= min_chars)
         .select("doc", "text_hash", "line", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(7), key).alias("h2")),
         "lines")
