@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.checkpoints import reliable_checkpoint
-from mercato.operators import approx, model, quality, raw_reports, reports, risk, segments
+from mercato.operators import approx, baskets, comments, model, places, quality, raw_reports, reports, risk, segments
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.raw import read_raw
 from mercato.sources.schemas import RAW_KEYS, RAW_TABLES
@@ -381,3 +381,38 @@ def freight_by_weight_band(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_rating_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly mean review score per seller with the previous reviewed month's mean."""
     return reports.seller_rating_trend(Warehouse(spark, raw_dir).valid_fact)
+
+
+# Places, baskets and comments ------------------------------------------------
+
+def delivery_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late rate, delivery time and freight by distance between seller and customer."""
+    wh = Warehouse(spark, raw_dir)
+    good, _ = places.split_points(wh.staged("geolocation"))
+    return places.delivery_by_distance(wh.fact, wh.staged("customers"), wh.raw("sellers"), places.zip_code_locations(good))
+
+
+def person_place_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where each person lived and when: one dated version per stay."""
+    wh = Warehouse(spark, raw_dir)
+    return places.person_place_history(wh.staged("order_headers"), wh.staged("customers"))
+
+
+def city_spelling_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every stored spelling of a city with the spelling that reports should use."""
+    wh = Warehouse(spark, raw_dir)
+    return places.city_spelling_directory([
+        wh.staged("customers").select("customer_state", "customer_city"),
+        wh.staged("sellers").select("seller_state", "seller_city"),
+        wh.staged("geolocation").select("geolocation_state", "geolocation_city")])
+
+
+def categories_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of categories in one order and how much more often than chance they meet."""
+    wh = Warehouse(spark, raw_dir)
+    return baskets.categories_bought_together(wh.valid_fact, wh.dim_product)
+
+
+def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Words of review comments with their share in bad and in good reviews."""
+    return comments.review_complaint_words(Warehouse(spark, raw_dir).staged("order_reviews"))

@@ -75,10 +75,23 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
     if violations:
         raise ConstraintViolation(violations)
     counts = {n: int(observed[n].get["rows"]) for n in WAREHOUSE_TABLES}
-    group.commit([write_id], {"tables": entries, "row_counts": counts})
+    group.commit([e["path"] for e in entries.values()], {"tables": entries, "row_counts": counts})
     return published_counts(spark, root)
 
 
+def replace_published(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
+    """Publish a warehouse version in which table `name` has the rows of `df`, as many as before.
+
+    The other tables stay the files that they are.
+    """
+    group = VersionedTable(spark, root)
+    current = group.latest()
+    path = f"{group.new_data_path()}/{name}"
+    _writer(name, df.write).mode("error").parquet(path)
+    entries = {**current["meta"]["tables"], name: {"path": path, "schema": df.schema.json()}}
+    group.commit([e["path"] for e in entries.values()], {**current["meta"], "tables": entries}, expected_seq=current["seq"])
+
+
 def published_counts(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, row_count) of the newest published warehouse version."""
     v = VersionedTable(spark, root).latest()

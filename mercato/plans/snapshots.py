@@ -24,7 +24,8 @@ def _duplicate_keys(df: DataFrame, key: Sequence[str]) -> int:
     return df.groupBy(*key).count().where(F.col("count") > 1).count()
 
 
-def _publish_checked(table: VersionedTable, df: DataFrame, key: Sequence[str], meta: dict) -> dict:
+def _publish_checked(table: VersionedTable, df: DataFrame, key: Sequence[str], meta: dict,
+                     published_at: float | None = None) -> dict:
     """Write to a new folder, verify the key on what was written, then commit."""
     path = table.new_data_path()
     df.write.mode("error").parquet(path)
@@ -34,14 +35,15 @@ def _publish_checked(table: VersionedTable, df: DataFrame, key: Sequence[str], m
         raise StoreError(f"{table.root}: {dups} duplicate {key} values; snapshot not published")
     m = dict(meta)
     m["schema"] = df.schema.json()
-    seq = table.commit([path], m)
+    seq = table.commit([path], m, published_at=published_at)
     return {"seq": seq, "paths": [path], "meta": m}
 
 
-def snapshot_create(result: DataFrame, root: str, key: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
+def snapshot_create(result: DataFrame, root: str, key: Sequence[str] = SNAPSHOT_KEY,
+                    published_at: float | None = None) -> DataFrame:
     """Store `result` as the snapshot at `root` after verifying its key is unique."""
     table = VersionedTable(result.sparkSession, root)
-    _publish_checked(table, result.select(*SNAPSHOT_COLUMNS), key, {"kind": "full"})
+    _publish_checked(table, result.select(*SNAPSHOT_COLUMNS), key, {"kind": "full"}, published_at)
     return snapshot_read(result.sparkSession, root)
 
 

@@ -31,6 +31,15 @@ class StoreError(RuntimeError):
     """A stored table cannot be read, written or committed as asked."""
 
 
+#: Folders that this process has named; only they, and what is in them, are ever deleted.
+_named_here: set[str] = set()
+
+
+def named_here(path: str) -> bool:
+    """Whether this process made `path` or a folder above it."""
+    return any(path == p or path.startswith(f"{p}/") for p in _named_here)
+
+
 def file_system(spark: SparkSession, path: str):
     """The session's Hadoop FileSystem for `path`, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
@@ -71,7 +80,9 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job has just made."""
+    """Remove a folder that this process has made; refuse any other."""
+    if not named_here(path):
+        raise StoreError(f"{path} was not made by this run and is not deleted")
     fs, p = file_system(spark, path)
     fs.delete(p, True)
 
@@ -97,7 +108,9 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run of a job."""
-    return f"{work_root(spark)}/mercato/{label}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    path = f"{work_root(spark)}/mercato/{label}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    _named_here.add(path)
+    return path
 
 
 class VersionedTable:
@@ -111,28 +124,34 @@ class VersionedTable:
     def log_dir(self) -> str:
         return f"{self.root}/_log"
 
-    def new_data_path(self) -> str:
-        return f"{self.root}/data/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    def new_data_path(self, folder: str = "data") -> str:
+        path = f"{self.root}/{folder}/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        _named_here.add(path)
+        return path
 
     def commits(self) -> list[int]:
         return sorted(int(n.split(".")[0]) for n in list_names(self.spark, self.log_dir)
                       if n.endswith(".json") and n[0] != ".")
 
+    def version(self, seq: int) -> dict:
+        return json.loads(read_text(self.spark, f"{self.log_dir}/{seq:010d}.json"))
+
     def latest(self) -> dict | None:
         seqs = self.commits()
-        if not seqs:
-            return None
-        return json.loads(read_text(self.spark, f"{self.log_dir}/{seqs[-1]:010d}.json"))
+        return self.version(seqs[-1]) if seqs else None
 
-    def commit(self, paths: Sequence[str], meta: dict | None = None, expected_seq: int | None = None) -> int:
+    def commit(self, paths: Sequence[str], meta: dict | None = None, expected_seq: int | None = None,
+               published_at: float | None = None) -> int:
         """Publish `paths` as the new version. With `expected_seq`, fail if another
-        commit happened since that version was read (optimistic concurrency)."""
+        commit happened since that version was read (optimistic concurrency).
+        `published_at` (seconds since 1970) defaults to now."""
         seqs = self.commits()
         current = seqs[-1] if seqs else 0
         if expected_seq is not None and current != expected_seq:
             raise StoreError(f"{self.root}: version moved from {expected_seq} to {current}")
         seq = current + 1
-        body = {"seq": seq, "paths": list(paths), "meta": meta or {}, "time": time.time()}
+        body = {"seq": seq, "paths": list(paths), "meta": meta or {},
+                "time": time.time() if published_at is None else published_at}
         write_text_once(self.spark, f"{self.log_dir}/{seq:010d}.json", json.dumps(body))
         return seq
 

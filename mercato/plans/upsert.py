@@ -33,17 +33,25 @@ def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_b
 
     The batch is evaluated once: it is written, bucketed, to its own folder, and
     the key check, the touched buckets (read from the folder names) and the merge
-    all work from those files. An empty batch commits nothing and returns None.
+    all work from those files. That copy goes when the upsert ends, also when it fails.
+    An empty batch commits nothing and returns None.
     """
+    incoming_path = table.new_data_path("_incoming")
+    try:
+        return _merge(table, batch, list(key), bucket_by, buckets, incoming_path)
+    finally:
+        delete_own(table.spark, incoming_path)
+
+
+def _merge(table: VersionedTable, batch: DataFrame, key: list[str], bucket_by: str, buckets: int,
+           incoming_path: str) -> dict | None:
     spark = table.spark
-    key = list(key)
     current = table.latest()
     if current is not None:
         buckets = int(current["meta"]["buckets"])
         if current["meta"]["bucket_by"] != bucket_by:
             raise StoreError(f"{table.root} is bucketed by {current['meta']['bucket_by']}")
     cols = batch.columns
-    incoming_path = f"{table.root}/_incoming/{table.new_data_path().rsplit('/', 1)[-1]}"
     (batch.withColumn(_BUCKET, _bucket_of(bucket_by, buckets))
      .write.mode("error").partitionBy(_BUCKET).parquet(incoming_path))
     touched = sorted(int(n.split("=", 1)[1]) for n in list_names(spark, incoming_path) if n.startswith(f"{_BUCKET}="))
@@ -76,7 +84,6 @@ def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_b
     meta = {"buckets": buckets, "bucket_by": bucket_by, "bucket_paths": new_map,
             "schema": batch.select(*cols).schema.json()}
     seq = table.commit(sorted(new_map.values()), meta, expected_seq=current["seq"] if current else 0)
-    delete_own(spark, incoming_path)
     return {"seq": seq, "touched": touched}
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas and keys of the eight raw extracts.
+"""Declared schemas and keys of the raw extracts.
 
 Schemas are declared, never inferred: a CSV extract is read with these types and
 its header is checked against these names.
@@ -13,6 +13,7 @@ _I = T.IntegerType()
 _TS = T.TimestampNTZType()
 _MONEY = T.DecimalType(10, 2)
 _MEASURE = T.DecimalType(18, 4)
+_DEGREES = T.DecimalType(9, 6)
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -83,9 +84,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("product_category_name", _S),
         ("product_category_name_english", _S),
     ),
+    "geolocation": _struct(
+        ("geolocation_zip_code_prefix", _S),
+        ("geolocation_lat", _DEGREES),
+        ("geolocation_lng", _DEGREES),
+        ("geolocation_city", _S),
+        ("geolocation_state", _S),
+    ),
 }
 
-# Primary keys of the staged tables; reviews have none.
+# Primary keys of the staged tables; reviews and postal coordinates have none.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
     "customers": ("customer_id",),
     "order_headers": ("order_id",),
@@ -95,9 +103,11 @@ RAW_KEYS: dict[str, tuple[str, ...]] = {
     "order_payments": ("order_id", "payment_sequential"),
     "order_reviews": (),
     "category_translation": ("product_category_name",),
+    "geolocation": (),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+#: The eight extracts that the warehouse is built from; postal coordinates are loaded on their own.
+RAW_TABLES: tuple[str, ...] = tuple(name for name in RAW_SCHEMAS if name != "geolocation")
 
 TIMESTAMP_COLUMNS: dict[str, tuple[str, ...]] = {
     name: tuple(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType))
