@@ -586,6 +586,28 @@ def freight_by_weight_band(fact: DataFrame, dim_product: DataFrame) -> DataFrame
                                       F.col("weight_band"))))
 
 
+def freight_by_weight_and_state(fact: DataFrame, dim_product: DataFrame, customers: DataFrame, min_items: int = 30) -> DataFrame:
+    """Per product weight band and customer state over valid rows: items, freight total, mean
+    freight per item with a freight value, and freight as a percent of price (2 places).
+
+    Only pairs with at least `min_items` items are kept. A weight below the first band counts
+    as in it.
+    """
+    sums = [F.sum(c).alias(c) for c in ("n", "nf", "f", "p")]
+    per_pair = (valid_rows(fact).groupBy("product_id", "customer_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.count("freight_value").alias("nf"),
+                     F.sum("freight_value").alias("f"), F.sum("price").alias("p"))
+                .join(customers.select("customer_id", "state"), "customer_id").groupBy("product_id", "state").agg(*sums))
+    band = _weight_band(F.when(F.col("weight_g") < 0, 0).otherwise(F.col("weight_g")))
+    banded = (per_pair.join(dim_product.select("product_id", band.alias("weight_band")), "product_id")
+              .groupBy("weight_band", "state").agg(*sums).where(F.col("n") >= min_items)
+              .withColumn("freight_total", _money(F.col("f"))))
+    return banded.select(
+        "weight_band", "state", F.col("n").cast("long").alias("items"), "freight_total",
+        exact_round(cents(F.col("freight_total")), F.col("nf") * F.lit(100), 2).alias("avg_freight"),
+        exact_round(F.lit(100) * cents(F.col("freight_total")), cents(_money(F.col("p"))), 2).alias("freight_pct"))
+
+
 def seller_rating_trend(fact: DataFrame) -> DataFrame:
     """Per seller and purchase month over valid orders with a review score: reviewed
     orders (each order once per seller), the mean score (2 places) and the seller's

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.checkpoints import reliable_checkpoint
-from mercato.operators import approx, baskets, comments, model, places, quality, raw_reports, reports, risk, segments
+from mercato.operators import (approx, baskets, comments, forecast, model, places, quality, raw_reports, reports,
+                               risk, segments, sellers)
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.raw import read_raw
 from mercato.sources.schemas import RAW_KEYS, RAW_TABLES
@@ -416,3 +417,27 @@ def categories_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
 def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Words of review comments with their share in bad and in good reviews."""
     return comments.review_complaint_words(Warehouse(spark, raw_dir).staged("order_reviews"))
+
+
+def category_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected revenue per category for the next three months, with the error on past months."""
+    wh = Warehouse(spark, raw_dir)
+    monthly = reliable_checkpoint(reports.monthly_category_revenue_rows(wh.valid_fact, wh.dim_product))
+    return forecast.category_revenue_forecast(monthly)
+
+
+def freight_by_weight_and_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight cost of valid items by product weight band and customer state."""
+    wh = Warehouse(spark, raw_dir)
+    return reports.freight_by_weight_and_state(wh.valid_fact, wh.dim_product, wh.customer_lookup)
+
+
+def seller_dispatch_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers by how often they hand items to the carrier too late."""
+    wh = Warehouse(spark, raw_dir)
+    return sellers.seller_dispatch_delays(wh.fact, wh.staged("order_items"), wh.staged("order_headers"))
+
+
+def seller_rating_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers whose mean review score fell by a point or more."""
+    return sellers.seller_rating_alerts(Warehouse(spark, raw_dir).valid_fact)
