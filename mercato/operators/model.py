@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.functions.concurrency import run_all
 from mercato.functions.ranking import global_row_number
+from mercato.functions.skew import join_spread
 
 
 DEFAULT_CALENDAR_START = "2016-01-01"
@@ -251,7 +252,8 @@ def surrogate_keys(fact: DataFrame, customers_dim: DataFrame, products_dim: Data
 
     Each table is numbered by an exact distributed row number (range partitioning
     plus per-partition offsets), so the keys are gap-free and independent of how
-    the input happens to be partitioned.
+    the input happens to be partitioned. Items of a product or seller that holds many of them
+    are spread over all tasks.
     """
     fact_keys = global_row_number(fact.select("order_id", "order_item_id", "customer_id",
                                               "product_id", "seller_id"),
@@ -259,8 +261,9 @@ def surrogate_keys(fact: DataFrame, customers_dim: DataFrame, products_dim: Data
     cust = global_row_number(customers_dim.select("customer_id"), [F.col("customer_id")], "customer_key")
     prod = global_row_number(products_dim.select("product_id"), [F.col("product_id")], "product_key")
     sell = global_row_number(sellers_dim.select("seller_id"), [F.col("seller_id")], "seller_key")
-    return (fact_keys
-            .join(cust, "customer_id", "left")
-            .join(prod, "product_id", "left")
-            .join(sell, "seller_id", "left")
+    keyed = fact_keys.join(cust, "customer_id", "left")
+    for lookup, key, value in ((prod, "product_id", "product_key"), (sell, "seller_id", "seller_key")):
+        counts = fact_keys.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        keyed = join_spread(keyed, lookup, key, value, counts, F.col("order_id"))
+    return (keyed
             .select("order_id", "order_item_id", "fact_key", "customer_key", "product_key", "seller_key"))

@@ -3,8 +3,10 @@
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.functions.concurrency import run_all
+from mercato.functions.skew import join_spread
 from mercato.plans.store import StoreError, VersionedTable, write_text_once
 
 
@@ -45,3 +47,14 @@ def test_versions_number_up_and_keep_history(spark, scratch):
     table.write_version(spark.createDataFrame([(2,)], "x int"), meta={"note": "second"})
     assert table.commits() == [1, 2]
     assert table.latest()["meta"]["note"] == "second"
+
+
+def test_rows_of_a_hot_key_are_spread(spark):
+    rows = spark.createDataFrame([("hot", f"o{i}") for i in range(3000)] + [(f"k{i}", "o") for i in range(2000)] + [("none", "o"), (None, "o")],
+                                 "k string, o string")
+    lookup = spark.createDataFrame([("hot", 1), *((f"k{i}", i) for i in range(2000))], "k string, v long")
+    counts = rows.groupBy("k").agg(F.count("*").alias("n"))
+    joined = join_spread(rows, lookup, "k", "v", counts, F.col("o"))
+    assert joined.columns == ["k", "o", "v"]
+    value = {r.k: r.v for r in lookup.collect()}
+    assert sorted(map(str, map(tuple, joined.collect()))) == sorted(str((r.k, r.o, value.get(r.k))) for r in rows.collect())
