@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.checkpoints import reliable_checkpoint
-from mercato.operators import (approx, baskets, comments, forecast, model, places, quality, raw_reports, reports,
-                               risk, segments, sellers)
+from mercato.operators import (approx, baskets, categories, comments, forecast, model, orders, places, profile, quality,
+                               raw_reports, reports, risk, segments, sellers)
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.raw import read_raw
-from mercato.sources.schemas import RAW_KEYS, RAW_TABLES
+from mercato.sources.schemas import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES
 
 
 # Warehouse model -----------------------------------------------------------
@@ -441,3 +441,26 @@ def seller_dispatch_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_rating_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sellers whose mean review score fell by a point or more."""
     return sellers.seller_rating_alerts(Warehouse(spark, raw_dir).valid_fact)
+
+
+# Whole orders, the category tree and column profiles ---------------------------
+
+def payment_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's payments split over its items, to the cent."""
+    return orders.payment_allocation(Warehouse(spark, raw_dir).fact)
+
+
+def daily_order_backlog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders open at the end of each day, by the step they wait for."""
+    return orders.daily_order_backlog(read_raw(spark, raw_dir, "order_headers"))
+
+
+def category_tree_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue of categories and of the groups that their names form."""
+    wh = Warehouse(spark, raw_dir)
+    return categories.category_tree_revenue(wh.valid_fact, wh.raw("products"))
+
+
+def extract_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counts and range of every column of the raw extracts as delivered."""
+    return profile.extract_profile({name: read_raw(spark, raw_dir, name) for name in RAW_SCHEMAS})

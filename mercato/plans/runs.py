@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import quality, reports
+from mercato.operators import orders, quality, reports
 from mercato.plans import layout, publish, snapshots
+from mercato.plans.export import export_json
 from mercato.plans.store import new_work_dir
 from mercato.plans.warehouse import Warehouse
 
@@ -80,3 +81,10 @@ def orphan_item_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     orphans = quality.orphan_items(wh.raw("order_items"), wh.raw("order_headers"), wh.raw("customers"),
                                    wh.raw("products"), wh.raw("sellers"))
     return publish.store_report(orphans, new_work_dir(spark, "quarantine"), "orphan_items")
+
+
+def order_json_export(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write every order with its items, payments and reviews as one JSON record; return the export."""
+    wh = Warehouse(spark, raw_dir)
+    names = ("order_headers", "customers", "order_items", "order_payments", "order_reviews")
+    return export_json(orders.nested_orders(*map(wh.staged, names)), new_work_dir(spark, "orders-json"))
