@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import orders, quality, reports
+from mercato.operators import arrival, orders, quality, reports
 from mercato.plans import layout, publish, snapshots
 from mercato.plans.export import export_json
 from mercato.plans.store import new_work_dir
@@ -88,3 +88,16 @@ def order_json_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
     names = ("order_headers", "customers", "order_items", "order_payments", "order_reviews")
     return export_json(orders.nested_orders(*map(wh.staged, names)), new_work_dir(spark, "orders-json"))
+
+
+def delivery_date_prediction(spark: SparkSession, raw_dir: str, since: str = "2018-07-01") -> DataFrame:
+    """Predict when the orders bought on or after `since` arrive, from deliveries before it.
+
+    The predictions are stored, and beside them their mean error in days and that of the estimates.
+    """
+    wh = Warehouse(spark, raw_dir)
+    root = new_work_dir(spark, "delivery-dates")
+    traits = arrival.order_traits(wh.raw("order_headers"), wh.raw("customers"))
+    predictions = publish.store_report(arrival.predict_arrival(traits, since), f"{root}/predictions", "delivery_dates")
+    publish.store_report(arrival.arrival_error(predictions), f"{root}/error", "delivery_date_error")
+    return predictions
