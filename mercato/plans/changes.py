@@ -16,10 +16,12 @@ def compare_versions(table: VersionedTable, older: int, newer: int, key: Sequenc
     Returns the key columns, change ('added', 'removed' or 'changed') and changed_columns (names in
     table order, joined by commas; NULL unless 'changed'). `key` is unique within a version; NULLs
     equal each other. Data folders that both versions name hold the same rows and are not read,
-    so after a merge only the rewritten part is compared.
+    so after a merge only the rewritten part is compared. Versions with runs of changes still to
+    be merged are read whole, because a run replaces rows of folders that both have.
     """
     before, after = table.version(older), table.version(newer)
-    shared = set(before["paths"]) & set(after["paths"])
+    merged = not any(v["meta"].get("runs") for v in (before, after))
+    shared = set(before["paths"]) & set(after["paths"]) if merged else set()
     old, new = (table.read({**v, "paths": [p for p in v["paths"] if p not in shared]}) for v in (before, after))
     if old.columns != new.columns:
         raise StoreError(f"{table.root}: versions {older} and {newer} have different columns")

@@ -23,8 +23,10 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class StoreError(RuntimeError):
@@ -113,8 +115,35 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    fs, p = file_system(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def newest_rows(runs: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row of the last run that holds it; keys are unique within a run, and NULLs are equal."""
+    if len(runs) == 1:
+        return runs[0]
+    numbered = [run.select(*key, F.struct("*").alias("__row"), F.lit(i).alias("__run")) for i, run in enumerate(runs)]
+    return reduce(DataFrame.unionAll, numbered).groupBy(*key).agg(F.max_by("__row", "__run").alias("__row")).select("__row.*")
+
+
+def replace_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`old` with the rows of `new`, which replace rows of the same key; NULL key parts are equal.
+
+    Spark broadcasts the new keys while they are few, so that the old rows stay in place.
+    """
+    keys = new.select(*[F.col(k).alias(f"__k_{k}") for k in key])
+    return old.join(keys, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], "left_anti").unionByName(new)
+
+
 class VersionedTable:
-    """One published table: immutable data folders plus an append-only commit log."""
+    """One published table: immutable data folders plus an append-only commit log.
+
+    A version whose metadata names `runs` (folders of rows that replace earlier ones by `key`) is
+    read with these replacements made.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -170,7 +199,12 @@ class VersionedTable:
             if not schema_json:
                 raise StoreError(f"{self.root}: empty version without a schema")
             return self.spark.createDataFrame([], StructType.fromJson(json.loads(schema_json)))
-        return reader.parquet(*paths)
+        runs = v["meta"].get("runs")
+        if not runs:
+            return reader.parquet(*paths)
+        key = v["meta"]["key"]
+        changes = newest_rows([reader.parquet(run) for run in runs], key)
+        return replace_rows(reader.parquet(*[p for p in paths if p not in runs]), changes, key)
 
     def write_version(self, df: DataFrame, meta: dict | None = None, writer=None,
                       expected_seq: int | None = None, extra_paths: Sequence[str] = ()) -> dict:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.columns import is_valid_status, month_start
 from mercato.operators import model
-from mercato.plans.store import VersionedTable
+from mercato.plans.store import VersionedTable, delete_own, new_work_dir
 from mercato.plans.upsert import upsert
 from mercato.sources.raw import read_raw
 from mercato.sources.schemas import RAW_KEYS, RAW_SCHEMAS
@@ -85,8 +85,17 @@ def _upserting(table: VersionedTable, key: Sequence[str], bucket_by: str, bucket
     return apply
 
 
+def _prepare(lookup: DataFrame, folders: list[str]) -> DataFrame:
+    """Write a static lookup once, so that micro-batches read its few columns instead of
+    cleaning and joining the tables behind it again; its folder is added to `folders`."""
+    folders.append(new_work_dir(lookup.sparkSession, "stream-lookup"))
+    lookup.write.parquet(folders[-1])
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(folders[-1])
+
+
 def _maintain(result: DataFrame, table_root: str, checkpoint_dir: str, key: Sequence[str],
-              bucket_by: str, buckets: int, trigger: dict | None) -> StreamingQuery:
+              bucket_by: str, buckets: int, trigger: dict | None, lookups: Sequence[str] = ()) -> StreamingQuery:
+    """Keep the table of `result` current. The folders of `lookups` go once a catch-up run has ended."""
     trigger = trigger or CATCH_UP
     table = VersionedTable(result.sparkSession, table_root)
     query = (result.writeStream.outputMode("update")
@@ -94,7 +103,12 @@ def _maintain(result: DataFrame, table_root: str, checkpoint_dir: str, key: Sequ
              .option("checkpointLocation", checkpoint_dir)
              .trigger(**trigger)
              .start())
-    return _run(query, trigger)
+    try:
+        return _run(query, trigger)
+    finally:
+        if not query.isActive:
+            for folder in lookups:
+                delete_own(result.sparkSession, folder)
 
 
 def latest_reviews(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str,
@@ -125,14 +139,17 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str, raw_dir: str,
     """Maintain revenue and items sold per (month, category) as order items stream in.
 
     Items are de-duplicated on their key, matched to the static valid orders,
-    products and sellers, and aggregated; late items update their own month.
+    products and sellers, and aggregated; late items update their own month. The static
+    tables are read once, when the job starts.
     """
     headers = read_raw(spark, raw_dir, "order_headers")
     customers = read_raw(spark, raw_dir, "customers")
     products = read_raw(spark, raw_dir, "products")
     sellers = read_raw(spark, raw_dir, "sellers")
     dim_product = model.dim_product(products, read_raw(spark, raw_dir, "category_translation"))
-    orders, categories, seller_ids = valid_item_context(headers, customers, products, sellers, dim_product)
+    folders: list[str] = []
+    orders, categories, seller_ids = (_prepare(lookup, folders) for lookup in
+                                      valid_item_context(headers, customers, products, sellers, dim_product))
     items = read_stream(spark, source_dir, "order_items", files_per_batch)
     result = (items.dropDuplicates(list(RAW_KEYS["order_items"]))
               .join(orders, "order_id")
@@ -142,7 +159,7 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str, raw_dir: str,
               .agg(F.sum("price").cast("decimal(20,2)").alias("revenue"),
                    F.count(F.lit(1)).alias("items_sold")))
     return _maintain(result, table_root, checkpoint_dir, ["month", "category_english"], "category_english",
-                     buckets, trigger)
+                     buckets, trigger, folders)
 
 
 def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: DataFrame, table_root: str,
@@ -151,7 +168,8 @@ def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: Data
     """Maintain delivered and late orders per delivery day and customer state as
     order headers stream in; each order counts once however often it arrives."""
     headers = read_stream(spark, source_dir, "order_headers", files_per_batch)
-    states = customers.dropDuplicates(["customer_id"]).select("customer_id", F.col("customer_state").alias("state"))
+    folders: list[str] = []
+    states = _prepare(customers.dropDuplicates(["customer_id"]).select("customer_id", F.col("customer_state").alias("state")), folders)
     delivered = F.to_date("order_delivered_customer_date")
     estimated = F.to_date("order_estimated_delivery_date")
     result = (headers.dropDuplicates(["order_id"])
@@ -163,7 +181,7 @@ def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: Data
               .agg(F.count(F.lit(1)).alias("delivered_orders"),
                    F.count_if("late").alias("late_orders")))
     return _maintain(result, table_root, checkpoint_dir, ["delivery_date", "state"], "delivery_date", buckets,
-                     trigger)
+                     trigger, folders)
 
 
 def read_maintained(spark: SparkSession, table_root: str, columns: Sequence[str]) -> DataFrame:
