@@ -261,7 +261,7 @@ def staging_key_check(raw_tables: Mapping[str, DataFrame], keys: Mapping[str, Se
     """Key duplicates and NULL key columns in raw extracts, counting every delivered row.
 
     duplicate_key: over rows with a complete key, rows beyond the first per key.
-    null_key: rows with any key column NULL.
+    null_key: rows with any key column NULL. Each table is read once.
     """
     parts = []
     for name, df in raw_tables.items():
@@ -269,10 +269,9 @@ def staging_key_check(raw_tables: Mapping[str, DataFrame], keys: Mapping[str, Se
         if not key:
             continue
         complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-        nulls = df.agg(F.count_if(~complete).alias("__n"))
-        dups = (df.where(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("__d")))
-        counts = nulls.crossJoin(dups)
+        counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum(F.when(complete, F.col("n") - 1)), F.lit(0)).alias("__d"),
+            F.coalesce(F.sum(F.when(~complete, F.col("n"))), F.lit(0)).alias("__n"))
         parts.append(counts.select(F.explode(F.array(
             F.struct(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
                      F.col("__d").cast("long").alias("affected_count")),
