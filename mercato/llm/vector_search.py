@@ -3,6 +3,7 @@
 Vectors lie in blocks of bounded size. Each block of queries meets each block of candidates:
 for every dimension, the queries' weights scatter that dimension's posting list into a dense
 array of scores. The best k of a block are selected by partition and merged over the blocks.
+Blocks meet in a shuffle, as all copies of the queries together outgrow what a broadcast can hold.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from mercato.llm.stored import stored
 
-_TOGETHER = 64  # queries whose scores are accumulated at a time
+_SCORES = 1 << 19  # scores that are accumulated at a time
+_BLOCKS = 64  # above so many blocks, candidates come in larger ones, up to eight times as large
 _BLOCK = "block INT, ids BINARY, weights BINARY, dims INT"
 
 
@@ -37,6 +39,11 @@ def integer_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["vec_id", "weights", "block"])
 
 
+def _fits(weights: np.ndarray, kind: str) -> bool:
+    limits = np.iinfo(kind)
+    return limits.min <= weights.min(initial=0) and weights.max(initial=0) <= limits.max
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     """One row that holds a block: ids in order and the weights, dimension by dimension."""
     rows = rows.sort_by("vec_id")
@@ -45,24 +52,29 @@ def _pack(rows: pa.Table) -> pa.Table:
     weights = np.zeros((dims, len(vectors)), "<i8")
     for i, v in enumerate(vectors):
         weights[:len(v), i] = v
+    weights = weights.astype(next(t for t in ("<i1", "<i2", "<i4", "<i8") if _fits(weights, t)))
     return pa.table({"block": pa.array([rows["block"][0].as_py()], pa.int32()),
                      "ids": pa.array([rows["vec_id"].to_numpy().astype("<i8").tobytes()], pa.binary()),
                      "weights": pa.array([weights.tobytes()], pa.binary()), "dims": pa.array([dims], pa.int32())})
 
 
 def _unpack(ids: bytes, weights: bytes, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, "<i8"), np.frombuffer(weights, "<i8").reshape(dims, -1)
+    numbers = np.frombuffer(ids, "<i8")
+    width = len(weights) // (dims * len(numbers)) if dims else 8
+    return numbers, np.frombuffer(weights, f"<i{width}").reshape(dims, len(numbers))
 
 
 def best_of_block(queries: np.ndarray, wanted: np.ndarray, ids: np.ndarray, weights: np.ndarray, k: int):
     """Query number, candidate id and score of each query's best k in a block; ids ascend."""
     dims, n = min(len(wanted), len(weights)), len(ids)
-    largest = float(np.abs(wanted).max(initial=0)) * float(np.abs(weights).max(initial=0)) * max(dims, 1)
+    largest = max(dims, 1) * float(max(abs(int(wanted.min(initial=0))), int(wanted.max(initial=0)))) \
+        * float(max(abs(int(weights.min(initial=0))), int(weights.max(initial=0))))
     kind = np.int32 if largest < 2 ** 31 else np.int64
     wanted, weights = wanted.astype(kind), weights.astype(kind)
     postings = [np.flatnonzero(w) for w in weights[:dims]]
-    for first in range(0, len(queries), _TOGETHER):
-        part = wanted[:, first:first + _TOGETHER]
+    together = max(1, _SCORES // n)
+    for first in range(0, len(queries), together):
+        part = wanted[:, first:first + together]
         scores = np.zeros((part.shape[1], n), kind)
         product = np.empty_like(scores)
         for d, holders in enumerate(postings):
@@ -70,7 +82,7 @@ def best_of_block(queries: np.ndarray, wanted: np.ndarray, ids: np.ndarray, weig
                 scores += np.multiply(part[d][:, None], weights[d], out=product)
             else:
                 scores[:, holders] += part[d][:, None] * weights[d, holders]
-        own = queries[first:first + _TOGETHER, None] == ids
+        own = queries[first:first + together, None] == ids
         # higher score first, then smaller id; the query's own row comes last
         order = np.where(own, -np.iinfo(np.int64).max, scores.astype(np.int64) * n - np.arange(n))
         at = np.argpartition(-order if n > k else order, min(k, n - 1), axis=1)[:, :k] if n > k else \
@@ -94,7 +106,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 8
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("query")).distinct()
 
     def blocks(part: DataFrame, label: str) -> tuple[DataFrame, int]:
-        count = max(1, -(-part.count() // block_rows))
+        total = part.count()
+        count = max(1, -(-total // min(max(block_rows, -(-total // _BLOCKS)), 8 * block_rows)))
         block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias("block")
         dealt = part.select("vec_id", "embedding", block).mapInArrow(integer_vectors, "vec_id BIGINT, weights BINARY, block INT")
         return stored(dealt.groupBy("block").applyInArrow(_pack, _BLOCK), label), count
@@ -103,7 +116,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 8
     queries, _ = blocks(rows.where("query"), "queries")
     tiles = (queries.select(F.col("ids").alias("query_ids"), F.col("weights").alias("query_weights"),
                             F.col("dims").alias("query_dims"), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
-             .join(candidates, "block").select("query_ids", "query_weights", "query_dims", "ids", "weights", "dims"))
+             .repartition(2 * count, "block").join(candidates.repartition(2 * count, "block").hint("merge"), "block").select("query_ids", "query_weights", "query_dims", "ids", "weights", "dims"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

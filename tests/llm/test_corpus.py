@@ -292,6 +292,8 @@ def test_top_k_equals_brute_force(spark):
         expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores)}
     assert {tuple(r) for r in found.collect()} == expected
     assert top_k(df.where("false"), F.lit(True)).count() == 0
+    # the queries meet every block: their copies grow with the square of the table, too much for one machine
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
 
 
 def test_language_model_scores(spark):
