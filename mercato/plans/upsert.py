@@ -31,9 +31,10 @@ def _bucket_of(col: str, buckets: int):
 
 
 def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_by: str,
-           buckets: int = 64) -> dict | None:
+           buckets: int = 64, notes: dict | None = None) -> dict | None:
     """Merge `batch` into `table` keyed by `key`: present keys take the batch's
-    values, new keys are inserted, no row is deleted. NULL key parts match NULL.
+    values, new keys are inserted, no row is deleted. NULL key parts match NULL. `notes` are kept
+    in the new version's metadata.
 
     The batch is evaluated once, when it is written. Returns the new version's number (seq) and the
     buckets that were rewritten (touched). An empty batch commits nothing and returns None. What
@@ -45,7 +46,7 @@ def upsert(table: VersionedTable, batch: DataFrame, key: Sequence[str], bucket_b
         raise StoreError(f"{table.root} is bucketed by {meta['bucket_by']}")
     if meta.get("runs") and meta["key"] != key:
         raise StoreError(f"{table.root} has changes keyed by {meta['key']}")
-    meta |= {"key": key, "schema": batch.schema.json()}
+    meta |= {"key": key, "schema": batch.schema.json(), **(notes or {})}
     reader = spark.read.schema(batch.schema)
     written = [table.new_data_path()]
     used: list[str] = []

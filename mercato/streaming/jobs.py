@@ -1,23 +1,19 @@
 """Streaming jobs over extracts that arrive as files.
 
 Each job reads a folder of Parquet files as a stream with the declared schema
-(oldest files first), keeps its progress and operator state in a checkpoint
-folder, and writes a result that is exactly-once across restarts:
-
-- ingest: a streaming de-duplication on the table key feeding the file sink,
-  whose own commit log makes every micro-batch appear once;
-- maintained results: a streaming aggregate in update mode whose changed groups
-  are upserted into a versioned table in `foreachBatch`. A replayed micro-batch
-  re-emits the same values, so the upsert leaves the table unchanged.
-
-No watermark is used: late rows must still update their own group, so state is
-kept per key. On a cluster, choose the RocksDB state store provider so that state
-lives on disk and is spread over the shuffle partitions.
+(oldest files first), keeps its progress in a checkpoint folder, and writes a
+result that is exactly-once across restarts.
+
+What a job has to remember lies in stored tables, not in the stream's own state: which
+keys have arrived (`ArrivedRows`) and the results so far. A micro-batch is compared with
+them by ordinary joins, whose tasks follow the amount of data. Each table's commit names
+the micro-batch, so one that is replayed after a stop changes nothing. Late rows update
+their own group however late they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.columns import is_valid_status, month_start
 from mercato.operators import model
-from mercato.plans.store import VersionedTable, delete_own, new_work_dir
+from mercato.plans.store import VersionedTable, delete_own, matching_rows, new_work_dir
 from mercato.plans.upsert import upsert
 from mercato.sources.raw import read_raw
 from mercato.sources.schemas import RAW_KEYS, RAW_SCHEMAS
@@ -54,35 +50,72 @@ def _run(query: StreamingQuery, trigger: dict) -> StreamingQuery:
     return query
 
 
+class ArrivedRows:
+    """A stored table of the rows of a stream, each key's as it first arrived."""
+
+    MAX_FOLDERS = 64  # folders of single micro-batches, before they are merged
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+        self.spark, self.key, self.table = spark, list(key), VersionedTable(spark, root)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows whose key has not arrived before and return them; a replayed batch returns the same."""
+        current, reader = self.table.latest(), self.spark.read.schema(batch.schema)
+        if current and current["meta"]["batch"] >= batch_id:
+            return reader.parquet(current["paths"][-1]).where(F.lit(current["meta"]["batch"] == batch_id))
+        earlier, fresh = current["paths"] if current else [], batch.dropDuplicates(self.key)
+        if len(earlier) > self.MAX_FOLDERS:
+            merged = self.table.new_data_path()
+            reader.parquet(*earlier).write.parquet(merged)
+            earlier = [merged]
+        if earlier:
+            fresh = matching_rows(fresh, reader.parquet(*earlier), self.key, "left_anti")
+        path = self.table.new_data_path()
+        fresh.write.parquet(path)
+        self.table.commit([*earlier, path], {"batch": batch_id, "schema": batch.schema.json()},
+                          expected_seq=current["seq"] if current else 0)
+        return reader.parquet(path)
+
+
+def _each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, trigger: dict | None,
+                lookups: Sequence[str] = ()) -> StreamingQuery:
+    """Call `apply` with every micro-batch of `rows`, written once to a folder of its own.
+
+    The folders of `lookups` go once a catch-up run has ended.
+    """
+    spark, trigger = rows.sparkSession, trigger or CATCH_UP
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        path = new_work_dir(spark, "micro-batch")
+        try:
+            batch.write.parquet(path)
+            apply(spark.read.schema(batch.schema).parquet(path), batch_id)
+        finally:
+            delete_own(spark, path)
+
+    query = rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    try:
+        return _run(query, trigger)
+    finally:
+        if not query.isActive:
+            for folder in lookups:
+                delete_own(spark, folder)
+
+
 def ingest_order_items(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Append each (order_id, order_item_id) to the staging folder the first time it arrives.
+    """Append each (order_id, order_item_id) to the staging table the first time it arrives.
 
     By default runs until the files present at start are processed; call again to
     resume where it stopped.
     """
-    trigger = trigger or CATCH_UP
     items = read_stream(spark, source_dir, "order_items", files_per_batch)
-    query = (items.dropDuplicates(list(RAW_KEYS["order_items"]))
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(**trigger)
-             .start(target_dir))
-    return _run(query, trigger)
+    return _each_batch(items, ArrivedRows(spark, target_dir, RAW_KEYS["order_items"]).add, checkpoint_dir, trigger)
 
 
 def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The ingested table, as recorded by the file sink's commit log."""
-    return spark.read.schema(RAW_SCHEMAS["order_items"]).parquet(target_dir)
-
-
-def _upserting(table: VersionedTable, key: Sequence[str], bucket_by: str, buckets: int):
-    """foreachBatch body: upsert the micro-batch's changed groups. The upsert writes
-    the batch once and works from those files, so stateful operators run once per
-    batch."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, key, bucket_by, buckets)
-    return apply
+    """The ingested table as last committed."""
+    return VersionedTable(spark, target_dir).read()
 
 
 def _prepare(lookup: DataFrame, folders: list[str]) -> DataFrame:
@@ -93,31 +126,40 @@ def _prepare(lookup: DataFrame, folders: list[str]) -> DataFrame:
     return lookup.sparkSession.read.schema(lookup.schema).parquet(folders[-1])
 
 
-def _maintain(result: DataFrame, table_root: str, checkpoint_dir: str, key: Sequence[str],
-              bucket_by: str, buckets: int, trigger: dict | None, lookups: Sequence[str] = ()) -> StreamingQuery:
-    """Keep the table of `result` current. The folders of `lookups` go once a catch-up run has ended."""
-    trigger = trigger or CATCH_UP
-    table = VersionedTable(result.sparkSession, table_root)
-    query = (result.writeStream.outputMode("update")
-             .foreachBatch(_upserting(table, key, bucket_by, buckets))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(**trigger)
-             .start())
-    try:
-        return _run(query, trigger)
-    finally:
-        if not query.isActive:
-            for folder in lookups:
-                delete_own(result.sparkSession, folder)
+def _count_once(rows: DataFrame, row_key: Sequence[str], totals_of: Callable[[DataFrame], DataFrame], table_root: str,
+                checkpoint_dir: str, key: Sequence[str], bucket_by: str, buckets: int, trigger: dict | None,
+                lookups: Sequence[str]) -> StreamingQuery:
+    """Keep sums per `key` in a table: `totals_of` the rows of each micro-batch whose `row_key` is new are added."""
+    spark = rows.sparkSession
+    table, arrived = VersionedTable(spark, table_root), ArrivedRows(spark, f"{table_root}/arrived", row_key)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        totals, current = totals_of(arrived.add(batch, batch_id)), table.latest()
+        if current and current["meta"]["batch"] >= batch_id:
+            return
+        if current:
+            before = matching_rows(table.read(current), totals, key, "left_semi")
+            sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals.schema if f.name not in key]
+            totals = before.unionByName(totals).groupBy(*key).agg(*sums)
+        upsert(table, totals, key, bucket_by, buckets, {"batch": batch_id})
+
+    return _each_batch(rows, apply, checkpoint_dir, trigger, lookups)
 
 
 def latest_reviews(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str,
                    files_per_batch: int | None = None, buckets: int = 16,
                    trigger: dict | None = None) -> StreamingQuery:
     """Keep each order's latest review (the `latest_review` rule) in an upserted table."""
-    reviews = read_stream(spark, source_dir, "order_reviews", files_per_batch)
-    return _maintain(model.latest_review(reviews), table_root, checkpoint_dir, ["order_id"], "order_id", buckets,
-                     trigger)
+    table = VersionedTable(spark, table_root)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        latest, current = model.latest_review_rows(batch), table.latest()
+        if current:
+            latest = model.latest_review_rows(
+                latest.unionByName(matching_rows(table.read(current), batch, ["order_id"], "left_semi")))
+        upsert(table, latest, ["order_id"], "order_id", buckets)
+
+    return _each_batch(read_stream(spark, source_dir, "order_reviews", files_per_batch), apply, checkpoint_dir, trigger)
 
 
 def valid_item_context(headers: DataFrame, customers: DataFrame, products: DataFrame,
@@ -151,15 +193,18 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str, raw_dir: str,
     orders, categories, seller_ids = (_prepare(lookup, folders) for lookup in
                                       valid_item_context(headers, customers, products, sellers, dim_product))
     items = read_stream(spark, source_dir, "order_items", files_per_batch)
-    result = (items.dropDuplicates(list(RAW_KEYS["order_items"]))
-              .join(orders, "order_id")
-              .join(categories, "product_id")
-              .join(seller_ids, "seller_id", "left_semi")
-              .groupBy("month", "category_english")
-              .agg(F.sum("price").cast("decimal(20,2)").alias("revenue"),
-                   F.count(F.lit(1)).alias("items_sold")))
-    return _maintain(result, table_root, checkpoint_dir, ["month", "category_english"], "category_english",
-                     buckets, trigger, folders)
+
+    def revenue(rows: DataFrame) -> DataFrame:
+        return (rows.join(orders, "order_id")
+                .join(categories, "product_id")
+                .join(seller_ids, "seller_id", "left_semi")
+                .groupBy("month", "category_english")
+                .agg(F.sum("price").cast("decimal(20,2)").alias("revenue"),
+                     F.count(F.lit(1)).alias("items_sold")))
+
+    return _count_once(items.select("order_id", "order_item_id", "product_id", "seller_id", "price"), RAW_KEYS["order_items"],
+                       revenue, table_root, checkpoint_dir, ["month", "category_english"], "category_english", buckets,
+                       trigger, folders)
 
 
 def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: DataFrame, table_root: str,
@@ -172,16 +217,19 @@ def daily_state_deliveries(spark: SparkSession, source_dir: str, customers: Data
     states = _prepare(customers.dropDuplicates(["customer_id"]).select("customer_id", F.col("customer_state").alias("state")), folders)
     delivered = F.to_date("order_delivered_customer_date")
     estimated = F.to_date("order_estimated_delivery_date")
-    result = (headers.dropDuplicates(["order_id"])
-              .where(F.col("order_delivered_customer_date").isNotNull())
-              .join(states, "customer_id")
-              .select(delivered.alias("delivery_date"), "state",
-                      F.coalesce(delivered > estimated, F.lit(False)).alias("late"))
-              .groupBy("delivery_date", "state")
-              .agg(F.count(F.lit(1)).alias("delivered_orders"),
-                   F.count_if("late").alias("late_orders")))
-    return _maintain(result, table_root, checkpoint_dir, ["delivery_date", "state"], "delivery_date", buckets,
-                     trigger, folders)
+
+    def deliveries(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("order_delivered_customer_date").isNotNull())
+                .join(states, "customer_id")
+                .select(delivered.alias("delivery_date"), "state",
+                        F.coalesce(delivered > estimated, F.lit(False)).alias("late"))
+                .groupBy("delivery_date", "state")
+                .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                     F.count_if("late").alias("late_orders")))
+
+    columns = ("order_id", "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+    return _count_once(headers.select(*columns), ["order_id"], deliveries, table_root, checkpoint_dir,
+                       ["delivery_date", "state"], "delivery_date", buckets, trigger, folders)
 
 
 def read_maintained(spark: SparkSession, table_root: str, columns: Sequence[str]) -> DataFrame:

@@ -74,6 +74,8 @@ def test_daily_deliveries_count_each_order_once(spark, scratch):
     got = sorted((tuple(r) for r in maintained), key=lambda r: (r[1] is None, str(r)))
     day = dt.date(2017, 1, 21)
     assert got == [(day, "SP", 2, 1), (day, None, 1, 1)]
+    # what a job remembers lies in stored tables: a small batch is no work for hundreds of state partitions
+    assert not os.path.exists(f"{scratch}/ck/state")
 
 
 def test_streamed_monthly_category_revenue_matches_batch(spark, scratch):
