@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mercato.functions.checkpoints import reliable_checkpoint
 from mercato.functions.columns import is_valid_status, month_start
 from mercato.operators import model
 from mercato.plans.store import VersionedTable, delete_own, matching_rows, new_work_dir
@@ -134,9 +135,10 @@ def _count_once(rows: DataFrame, row_key: Sequence[str], totals_of: Callable[[Da
     table, arrived = VersionedTable(spark, table_root), ArrivedRows(spark, f"{table_root}/arrived", row_key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals, current = totals_of(arrived.add(batch, batch_id)), table.latest()
+        fresh, current = arrived.add(batch, batch_id), table.latest()
         if current and current["meta"]["batch"] >= batch_id:
             return
+        totals = reliable_checkpoint(totals_of(fresh))
         if current:
             before = matching_rows(table.read(current), totals, key, "left_semi")
             sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals.schema if f.name not in key]
