@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from mercato.operators import reports
 from mercato.plans import jobs
 from tests.conftest import data_dir
 
@@ -85,3 +86,11 @@ def test_top_levels_are_limited_before_the_shuffle(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert re.search(r"dense_rank\([^)]*\), 3, Partial", plan)
     assert re.search(r"dense_rank\([^)]*\), 3, Final", plan)
+
+
+def test_products_are_not_broadcast_for_each_batch_of_a_snapshot(spark):
+    fact = spark.createDataFrame([("p1", "delivered", None, 1)], "product_id string, order_status string, date_key date, price int")
+    products = spark.createDataFrame([("p1", "toys")], "product_id string, category_english string")
+    rows = reports.monthly_category_revenue_rows(fact, products)
+    assert [tuple(r)[1:] for r in rows.collect()] == [("toys", 1, 1)]
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
