@@ -2,7 +2,8 @@
 
 Equal sets are one node. Two different sets within the threshold differ in so few n-grams that,
 when all n-grams are dealt by hash into more parts than that, some part is equal in both (see
-`part_keys`). Sets that share a part form families; nothing outside a family can be
+`part_keys`). Most parts are in one set only; a first pass finds the others (see `_repeated_keys`),
+and only these are shuffled. Sets that share a part form families; nothing outside a family can be
 linked. A family is compared in tiles: its sets are split by size into bands, so that sets
 of too unequal size never meet, and the bands into blocks of bounded size. In a tile, hashed
 bitmaps bound the overlap of all pairs from above, and the pairs that are left and not yet
@@ -30,6 +31,9 @@ BLOCK_GRAMS = 1 << 20  # n-grams of the sets in one block of a tile: a set is se
 SPARE_PARTS = 0.25  # share of a set's parts that need not be looked up
 SEEN_SETS = 1 << 18  # sets that a task remembers before it starts anew
 SET_GRAMS = 128  # what a set costs besides its n-grams, for its bitmap and comparisons
+KEY_GROUPS = 8  # leading bits of a key that tell in which group it is looked for
+KEY_BITS = 27  # leading bits of a key that tell its place in the bitmap of repeated keys (16 MB)
+KEYS_TOGETHER = 1 << 20  # keys that a task deals into groups at a time
 
 
 def gram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +134,41 @@ def _part_place(part: np.ndarray, band: np.ndarray) -> np.ndarray:
     return part + (np.asarray(band).astype(np.uint64) << np.uint64(40)) + np.uint64(1)
 
 
+def _deal_keys(keys: np.ndarray) -> pa.RecordBatch:
+    """For each group the keys that belong there, by the 32 bits that follow the group's."""
+    keys = np.sort(keys)
+    edges = np.searchsorted(keys >> np.uint64(64 - KEY_GROUPS), np.arange((1 << KEY_GROUPS) + 1, dtype=np.uint64))
+    rest = (keys >> np.uint64(32 - KEY_GROUPS)).astype(np.uint32)
+    dealt = pa.Array.from_buffers(pa.binary(), 1 << KEY_GROUPS, [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(rest)])
+    full = pa.array(np.diff(edges) > 0)
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(1 << KEY_GROUPS, dtype=np.int32)).filter(full), dealt.filter(full)], ["group", "keys"])
+
+
+def _mark_repeated(group: pa.Table) -> pa.Table:
+    """The group's part of the bitmap, unless no key is repeated."""
+    keys = np.sort(np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint32))
+    places = np.zeros(1 << (KEY_BITS - KEY_GROUPS), bool)
+    places[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - KEY_BITS + KEY_GROUPS)] = True
+    return pa.table({"group": group["group"][:1], "bits": pa.array([np.packbits(places).tobytes()])})[:int(places.any())]
+
+
+def _repeated_keys(dealt: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has a bit set for every key that occurs more than once.
+
+    `dealt` has rows of `_deal_keys`: four bytes for a key, and not which set it is of. A few keys
+    that occur once share a bit with others; they do no harm.
+    """
+    bits = np.zeros((1 << KEY_GROUPS, 1 << (KEY_BITS - KEY_GROUPS - 3)), np.uint8)
+    for group, part in dealt.groupBy("group").applyInArrow(_mark_repeated, "group INT, bits BINARY").collect():
+        bits[group] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
+
+
+def _may_repeat(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+
+
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """For each set a bitmap of how many of its n-grams fall on each bit, odd or even."""
     bits = (np.concatenate(sets) >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
@@ -219,7 +258,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
                     [batch["doc_id"][part], batch["text_hash"][part], pa.array(np.diff(begins)), pa.array(_set_ids(grams, begins))],
                     ["doc_id", "text_hash", "size", "set_id"])
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         seen: set[int] = set()  # a set that a task meets again gives the same keys
         for batch in batches:
             if len(seen) > SEEN_SETS:
@@ -233,13 +272,32 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
                     new[i] = x not in seen
                     seen.add(x)
                 keep = new[of]
-                yield pa.RecordBatch.from_arrays([pa.array(key[keep].view(np.int64)), pa.array(ids[of[keep]])], ["key", "set_id"])
+                yield key[keep], ids[of[keep]]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, many = [], 0
+        for key, _ in keys(batches):
+            waiting.append(key)
+            many += len(key)
+            if many >= KEYS_TOGETHER:
+                yield _deal_keys(np.concatenate(waiting))
+                waiting, many = [], 0
+        if many:
+            yield _deal_keys(np.concatenate(waiting))
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for key, set_id in keys(batches):
+            keep = _may_repeat(key, bits)
+            yield pa.RecordBatch.from_arrays([pa.array(key[keep].view(np.int64)), pa.array(set_id[keep])], ["key", "set_id"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     measured = stored(rows.mapInArrow(measure, "doc_id BIGINT, text_hash BIGINT, size BIGINT, set_id BIGINT"), "gram-sets")
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_keys(rows.select("text").mapInArrow(deal, "group INT, keys BINARY")))
     first = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id")).alias("first")
-    near = rows.select("text").mapInArrow(keys, "key BIGINT, set_id BIGINT").select("set_id", first).where("set_id != first").distinct()
+    near = rows.select("text").mapInArrow(repeated, "key BIGINT, set_id BIGINT").select("set_id", first).where("set_id != first").distinct()
     families = components(near.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+    shared.unpersist()
 
     sets = measured.where("set_id != 0").groupBy("set_id").agg(
         F.first("size").alias("size"), F.min(F.struct("doc_id", "text_hash")).alias("holder"), F.min("doc_id").alias("least"))

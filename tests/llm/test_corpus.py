@@ -20,7 +20,7 @@ from mercato.llm.components import components
 from mercato.llm.exact_dedup import DigestIndex
 from mercato.llm.line_dedup import LineRuns, drop_repeated_lines
 from mercato.llm.mixing import mix_sources, source_rates
-from mercato.llm.ngram_join import Bands, part_keys, similar_documents
+from mercato.llm.ngram_join import Bands, _deal_keys, _may_repeat, _repeated_keys, part_keys, similar_documents
 from mercato.llm.packing import cut_documents, pack_documents
 from mercato.llm.partners import mark_partners
 from mercato.llm.queries import tokenizer_file
@@ -242,6 +242,16 @@ def test_sets_at_the_threshold_share_a_key(threshold):
         assert set(keys[of == 0]) & set(keys[of == 1])
 
 
+def test_only_keys_of_several_sets_are_shuffled(spark):
+    keys = np.random.default_rng(1).integers(0, 1 << 64, 50_000, np.uint64)
+    repeated = np.concatenate([keys[:500], [0, (1 << 64) - 1]]).astype(np.uint64)
+    tasks = [np.concatenate([keys, repeated[500:]]), repeated[:300], repeated[300:]]
+    rows = [row for task in tasks for row in _deal_keys(task).to_pylist()]
+    bits = _repeated_keys(spark.createDataFrame(rows, "group INT, keys BINARY"))
+    assert _may_repeat(repeated, bits).all()
+    assert _may_repeat(keys[500:], bits).mean() < 0.01
+
+
 def test_rows_without_partner_are_marked(spark):
     rows = spark.createDataFrame([(i, "x") for i in range(2000)] + [(None, "x"), (None, None)], "k long, s string")
     others = spark.createDataFrame([(i, "x") for i in range(0, 2000, 50)] + [(None, "x")], "k long, s string")
